@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import columns as C
+from skylag.session import materialize
 
 # Rows per chunk of the chunked plan; bounds the largest window task.
 CHUNK_ROWS = 1 << 16
@@ -191,15 +192,6 @@ def merge_groups(groups: Sequence[tuple[list[str], list[Trailing]]]) -> list[tup
     return [(list(k), v) for k, v in merged.items()]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df``: a reliable checkpoint in the session's
-    checkpoint folder, or a persisted copy when the session names none."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def add_history(df: DataFrame, groups: Sequence[tuple[list[str], list[Trailing]]],
                 method: str = "chunked", chunk_rows: int = CHUNK_ROWS, key: str = "flight_id",
                 order_cols: Sequence[str] = ("flight_date", "SCHEDULED_DEPARTURE")) -> DataFrame:

@@ -79,7 +79,7 @@ def unique_predictions(spark: SparkSession, tables_dir: str, model: str | None =
     if model is not None:
         preds = preds.filter(F.col("model") == model)
     if drop_null_scores:
-        preds = preds.filter(C.finite_double("score").isNotNull())
+        preds = preds.filter(F.col("score").isNotNull() & ~F.isnan("score"))
     return preds.repartition("flight_id").dropDuplicates(["flight_id", "model"])
 
 

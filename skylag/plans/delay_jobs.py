@@ -34,7 +34,7 @@ from skylag.operators import models as M
 from skylag.operators import sampling as S
 from skylag.plans import base, history_reports, training_reports
 from skylag.plans.score_reports import mode_metrics
-from skylag.session import new_run_dir
+from skylag.session import materialize, new_run_dir
 from skylag.sources.tables import read_table
 
 # Rounds of boosting the registered reports run; the presets allow up to
@@ -96,12 +96,12 @@ def linear_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     threshold on test, score the test split and save everything."""
     path = out_dir or new_run_dir(spark, "linear_delay_job")
     split = S.stratified_split(schedule_base(spark, tables_dir), "delayed", 0.2, 42)
-    split = H.materialize(M.with_label(split))
+    split = materialize(M.with_label(split))
     train = S.balanced_weights(split.filter(F.col("split") == "train"))
     test = split.filter(F.col("split") == "test")
     medians = E.exact_medians(train, LINEAR_NUMERIC)
     total = train.count()
-    candidates = [("logistic", M.balanced_logistic(float(total), max_iter=200)),
+    candidates = [("logistic", M.balanced_logistic(float(total), max_iter=200, tol=1e-6)),
                   ("logistic_alpha", M.alpha_logistic())]
     best = None
     for name, est in candidates:
@@ -129,7 +129,7 @@ def encoded_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     target encodings fitted on the training split; decisions at 0.5."""
     path = out_dir or new_run_dir(spark, "encoded_delay_job")
     split = S.stratified_split(schedule_base(spark, tables_dir), "delayed", 0.2, 42)
-    split = H.materialize(M.with_label(split))
+    split = materialize(M.with_label(split))
     train = split.filter(F.col("split") == "train")
     prior, lookups = E.fit_encoding_bank(train)
     saved = {}
@@ -143,7 +143,7 @@ def encoded_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     medians = E.exact_medians(train, ENCODED_NUMERIC)
     total = train.count()
     model = M.linear_pipeline(ENCODED_NUMERIC, ENCODED_CATEGORICAL, medians,
-                              M.balanced_logistic(float(total), max_iter=250)).fit(train)
+                              M.balanced_logistic(float(total), max_iter=250, tol=1e-6)).fit(train)
     model.write().save(f"{path}/model")
     scores = _scored(model, test)
     _write_metrics(scores, path, 0.5)
@@ -203,7 +203,7 @@ def boosted_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                       rounds: int = REPORT_ROUNDS, sample_rows: int = training_reports.SAMPLE_ROWS) -> DataFrame:
     path = out_dir or new_run_dir(spark, "boosted_delay_job")
     df = cleaning.sanitize_categoricals(schedule_base(spark, tables_dir), BOOSTED_CATEGORICAL)
-    split = H.materialize(M.with_label(S.stratified_split(df, "delayed", 0.2, 42)))
+    split = materialize(M.with_label(S.stratified_split(df, "delayed", 0.2, 42)))
     train = S.stratified_sample(split.filter(F.col("split") == "train"), sample_rows)
     train = S.positive_weight_column(train, "delayed", 1.0)
     test = split.filter(F.col("split") == "test")
@@ -256,7 +256,7 @@ def run_history_model(spark: SparkSession, feats: DataFrame, operational: bool,
     run = fit_boosted(train, others, numeric, HISTORY_CATEGORICAL, prior, settings,
                       min(rounds, settings.max_rounds), F.col("split") == "validation", prior)
     M.save_boosted(spark, run.fit, f"{path}/model")
-    scored = H.materialize(run.scored)
+    scored = materialize(run.scored)
     val = scored.filter(F.col("split") == "validation")
     a, b, _ = cal.platt_fit(val, "delayed", "score")
     pi_target = float(val.agg(F.avg(F.col("delayed").cast("double"))).first()[0])
@@ -281,7 +281,7 @@ def _chosen_threshold(run: HistoryRun, floor: float = PRECISION_FLOOR):
 def history_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       rounds: int = REPORT_ROUNDS) -> DataFrame:
     path = out_dir or new_run_dir(spark, "history_delay_job")
-    feats = H.materialize(history_reports.history_features(spark, tables_dir, operational=False))
+    feats = materialize(history_reports.history_features(spark, tables_dir, operational=False))
     run = run_history_model(spark, feats, False, path, rounds)
     _save_settings(spark, run, "off", None, 0.5)
     test = run.scored.filter(F.col("split") == "test")
@@ -296,7 +296,7 @@ def history_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def history_operational_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             rounds: int = REPORT_ROUNDS) -> DataFrame:
     path = out_dir or new_run_dir(spark, "history_operational_job")
-    feats = H.materialize(history_reports.history_features(spark, tables_dir, operational=True))
+    feats = materialize(history_reports.history_features(spark, tables_dir, operational=True))
     run = run_history_model(spark, feats, True, path, rounds)
     chosen = _chosen_threshold(run)
     threshold = float(chosen["threshold"])
@@ -314,7 +314,7 @@ def operational_ablation(spark: SparkSession, tables_dir: str, out_dir: str | No
     """History model with operational features off and on over one shared
     feature table: AUC, precision, recall and F1 per decision mode."""
     path = out_dir or new_run_dir(spark, "operational_ablation")
-    feats = H.materialize(history_reports.history_features(spark, tables_dir, operational=True))
+    feats = materialize(history_reports.history_features(spark, tables_dir, operational=True))
     parts = []
     for mode, on in (("off", False), ("on", True)):
         run = run_history_model(spark, feats, on, f"{path}/{mode}", rounds)
@@ -336,7 +336,7 @@ def boosted_fit_scores(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Validation and test scores of the history model (toggle off); the model
     and its best round are saved."""
     path = out_dir or new_run_dir(spark, "boosted_fit")
-    feats = H.materialize(history_reports.history_features(spark, tables_dir, operational=False))
+    feats = materialize(history_reports.history_features(spark, tables_dir, operational=False))
     feats = M.with_label(feats)
     prior = history_reports.training_prior(feats)
     train = S.positive_weight_column(
@@ -382,11 +382,11 @@ def linear_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     """Fit the class-balanced linear pipeline, save it with its preprocessing,
     reload it and score the test months with both copies."""
     path = out_dir or new_run_dir(spark, "model_roundtrip")
-    df = H.materialize(M.with_label(schedule_base(spark, tables_dir)))
+    df = materialize(M.with_label(schedule_base(spark, tables_dir)))
     train = S.balanced_weights(df.filter(F.col("MONTH").isin(list(range(1, 9)))))
     medians = E.exact_medians(train, LINEAR_NUMERIC)
     model = M.linear_pipeline(LINEAR_NUMERIC, LINEAR_CATEGORICAL, medians,
-                              M.balanced_logistic(float(train.count()), max_iter=200)).fit(train)
+                              M.balanced_logistic(float(train.count()), max_iter=200, tol=1e-6)).fit(train)
     model.write().save(f"{path}/model")
     reloaded = PipelineModel.load(f"{path}/model")
     test = df.filter(F.col("MONTH").isin(11, 12))
@@ -403,7 +403,7 @@ DESIGN_CATEGORICAL = training_reports.ONE_HOT_COLUMNS
 
 def _design_training(spark: SparkSession, tables_dir: str):
     df = M.with_label(training_reports.one_hot_inputs(spark, tables_dir))
-    df = H.materialize(df)
+    df = materialize(df)
     train = S.balanced_weights(training_reports.training_rows(df))
     medians = E.exact_medians(train, DESIGN_NUMERIC)
     return df, train, medians
