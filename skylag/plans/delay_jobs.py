@@ -162,6 +162,19 @@ def _split_categoricals(train: DataFrame, cats: list[str], bins: int) -> tuple[l
     return indexed, [c for c in cats if c not in indexed]
 
 
+def _fit_input(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Stored training rows in as few partitions as their size needs.
+
+    Every partition sends full split statistics for each node at each tree
+    level, so spare partitions only add shuffle volume.  The training rows
+    are bounded by the sample caps, so this stays small at any table size.
+    """
+    wanted = -(-df.count() // rows_per_partition)
+    limit = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(wanted, limit))
+    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+
+
 @dataclass
 class BoostedRun:
     fit: M.BoostedFit
@@ -175,6 +188,8 @@ def fit_boosted(train: DataFrame, others: DataFrame, numeric: list[str], cats: l
                 settings: M.BoostSettings, rounds: int, validation_filter, prior: float) -> BoostedRun:
     """Encode wide categoricals out of fold, fit trees, pick the best round on
     the validation rows of ``others``, and score all of ``others``."""
+    # Stored once: the encodings, the fit and the saved lookups all read it.
+    train = materialize(train)
     indexed, wide = _split_categoricals(train, cats, settings.bins)
     encodings = {}
     tr, ot = train, others
@@ -182,6 +197,10 @@ def fit_boosted(train: DataFrame, others: DataFrame, numeric: list[str], cats: l
         tr, ot, lookup = M.out_of_fold_encoding(tr, ot, c, f"{c}__te", prior)
         encodings[c] = lookup
     num = list(numeric) + [f"{c}__te" for c in wide]
+    # MLlib walks its input once per tree and per level; stored rows keep it
+    # from re-running the encoding joins each time.
+    tr = _fit_input(materialize(tr))
+    ot = materialize(ot)
     model = M.boosted_pipeline(num, indexed, fill, M.gbt(settings, rounds)).fit(tr)
     best, auc = M.best_round_by_auc(model, ot.filter(validation_filter), patience=settings.patience)
     fit = M.BoostedFit(model, best, auc, encodings, prior)
