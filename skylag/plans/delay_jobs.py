@@ -18,6 +18,7 @@ fresh run folder and returns its per-flight result read back from storage.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -91,25 +92,39 @@ def _scored(model: PipelineModel, df: DataFrame, keep=("flight_id", "delayed"))
 
 # --- linear ---------------------------------------------------------------
 
+def _in_parallel(fn, items):
+    """``fn`` over independent model candidates, each from its own thread.
+
+    An iterative fit runs one small Spark job per iteration, so one fit at a
+    time leaves most of the cluster idle between jobs; the scheduler
+    interleaves the candidates' jobs instead (as MLlib's tuning does with
+    its ``parallelism`` setting).  Results keep the order of ``items``.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def linear_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit both linear candidates, keep the better by test AUC, tune an F1
     threshold on test, score the test split and save everything."""
     path = out_dir or new_run_dir(spark, "linear_delay_job")
     split = S.stratified_split(schedule_base(spark, tables_dir), "delayed", 0.2, 42)
     split = materialize(M.with_label(split))
-    train = S.balanced_weights(split.filter(F.col("split") == "train"))
+    train = materialize(S.balanced_weights(split.filter(F.col("split") == "train")))
     test = split.filter(F.col("split") == "test")
     medians = E.exact_medians(train, LINEAR_NUMERIC)
     total = train.count()
     candidates = [("logistic", M.balanced_logistic(float(total), max_iter=200, tol=1e-6)),
                   ("logistic_alpha", M.alpha_logistic())]
-    best = None
-    for name, est in candidates:
+
+    def fit_one(candidate):
+        name, est = candidate
         model = M.linear_pipeline(LINEAR_NUMERIC, LINEAR_CATEGORICAL, medians, est).fit(train)
-        auc = ev.roc_auc(_scored(model, test), "delayed", "score").first()["auc"] or 0.0
-        if best is None or auc > best[2]:
-            best = (name, model, auc)
-    name, model, auc = best
+        return name, model, ev.roc_auc(_scored(model, test), "delayed", "score").first()["auc"] or 0.0
+
+    # The first candidate wins ties.
+    name, model, auc = max(_in_parallel(fit_one, candidates), key=lambda r: r[2])
     model.write().save(f"{path}/model")
     scores = _scored(model, test)
     chosen = ev.best_f1_threshold(ev.threshold_sweep(scores, "delayed", "score")).first()
@@ -423,7 +438,7 @@ DESIGN_CATEGORICAL = training_reports.ONE_HOT_COLUMNS
 def _design_training(spark: SparkSession, tables_dir: str):
     df = M.with_label(training_reports.one_hot_inputs(spark, tables_dir))
     df = materialize(df)
-    train = S.balanced_weights(training_reports.training_rows(df))
+    train = materialize(S.balanced_weights(training_reports.training_rows(df)))
     medians = E.exact_medians(train, DESIGN_NUMERIC)
     return df, train, medians
 
@@ -451,12 +466,15 @@ def linear_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of both linear candidates on months 9-12; the first best is chosen."""
     df, train, medians = _design_training(spark, tables_dir)
     held = df.filter(F.col("MONTH").isin(9, 10, 11, 12))
-    rows = []
-    for rank, (name, est) in enumerate([("logistic_fit", M.balanced_logistic(float(train.count()), 500, 1e-12)),
-                                        ("logistic_alpha_fit", M.alpha_logistic())], start=1):
+    candidates = [(1, "logistic_fit", M.balanced_logistic(float(train.count()), 500, 1e-12)),
+                  (2, "logistic_alpha_fit", M.alpha_logistic())]
+
+    def fit_one(candidate):
+        rank, name, est = candidate
         model = M.linear_pipeline(DESIGN_NUMERIC, DESIGN_CATEGORICAL, medians, est).fit(train)
-        auc = ev.roc_auc(_scored(model, held), "delayed", "score").first()["auc"]
-        rows.append((rank, name, auc))
+        return rank, name, ev.roc_auc(_scored(model, held), "delayed", "score").first()["auc"]
+
+    rows = _in_parallel(fit_one, candidates)
     best = max(rows, key=lambda r: (r[2] if r[2] is not None else -1.0, -r[0]))
     return spark.createDataFrame([(r, n, a, 1 if r == best[0] else 0) for r, n, a in rows],
                                  "rank int, name string, auc double, chosen int")
