@@ -272,3 +272,36 @@ def origin_state_period_delay(spark: SparkSession, tables_dir: str) -> DataFrame
     return (df.groupBy("ORIGIN_STATE", "sched_dep_period")
               .agg(F.count(F.lit(1)).alias("flights"), F.sum("delayed").cast("long").alias("delayed_flights"),
                    F.avg("delayed").alias("observed_rate"), F.avg("te_origin_w30").alias("trailing_rate")))
+
+
+# Per directed route and week (Monday start): volume, observed delay rate and
+# the mean trailing 30-flight route delay rate the history features carried.
+ROUTE_WEEK_SQL = f"""
+SELECT ORIGIN_AIRPORT, DESTINATION_AIRPORT, CAST(date_trunc('week', flight_date) AS DATE) AS week_start,
+  count(*) AS flights, sum(delayed) AS delayed_flights, avg(delayed) AS observed_rate,
+  avg(te_route_w30) AS trailing_rate, count(te_route_w30) AS flights_with_history
+FROM (SELECT flight_date, ORIGIN_AIRPORT, DESTINATION_AIRPORT, delayed,
+             {_trailing_sql('te_route_w30', ['ORIGIN_AIRPORT', 'DESTINATION_AIRPORT'], 'delayed', 30, 20)}
+      FROM ({HISTORY_ROWS_SQL}))
+GROUP BY ALL
+"""
+
+
+def route_week_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly delay rate and volume per directed route next to the route's
+    trailing 30-flight delay rate, to watch route-level drift of the history
+    features: a week whose observed rate leaves its trailing rate far behind
+    marks a route whose feature lags its traffic.
+
+    The trailing rate uses the skew-safe history plan; the weekly grouping is
+    map-side combined, so a hub route's week is pre-aggregated per task.
+    """
+    rows = history_rows(spark, tables_dir)
+    feats = [(["ORIGIN_AIRPORT", "DESTINATION_AIRPORT"],
+              [H.Trailing("te_route_w30", "delayed", 30, H.default_min_count(30))])]
+    df = H.add_history(rows, feats)
+    week = F.date_trunc("week", F.col("flight_date")).cast("date").alias("week_start")
+    return (df.groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", week)
+              .agg(F.count(F.lit(1)).alias("flights"), F.sum("delayed").cast("long").alias("delayed_flights"),
+                   F.avg("delayed").alias("observed_rate"), F.avg("te_route_w30").alias("trailing_rate"),
+                   F.count("te_route_w30").alias("flights_with_history")))

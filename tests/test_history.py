@@ -21,6 +21,7 @@ CASES = [
     (hr.scheduled_congestion, hr.CONGESTION_SQL),
     (hr.prior_filled_history, hr.PRIOR_FILLED_SQL),
     (hr.origin_state_period_delay, hr.ORIGIN_STATE_PERIOD_SQL),
+    (hr.route_week_delay, hr.ROUTE_WEEK_SQL),
 ]
 
 
