@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions import columns as C
 from skylag.operators import calibration as cal
+from skylag.operators import enrich
 from skylag.operators import evaluation as ev
 from skylag.plans import base
 from skylag.session import new_run_dir
@@ -438,3 +439,44 @@ def history_platt_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = scored(spark, tables_dir, "history").filter(F.col("MONTH").isin(9, 10))
     a, b, n = cal.platt_fit(s, "delayed", "score")
     return spark.createDataFrame([(n, a, b)], "rows long, a double, b double")
+
+
+# Reliability of every saved calibrator on its model's scores, per flight month.
+CALIBRATOR_DRIFT_SQL = f"""
+WITH a AS (SELECT c.calibrator_id, c.model, c.feature_mode, c.precision_floor, s.MONTH, s.delayed,
+                  1 / (1 + exp(-(c.slope * s.score + c.intercept))) AS calibrated
+           FROM ({SCORED}) s JOIN calibrators c USING (model))
+SELECT calibrator_id, model, feature_mode, precision_floor, MONTH, count(*) AS rows,
+       avg(calibrated) AS mean_calibrated, avg(delayed) AS observed_rate,
+       avg(calibrated) - avg(delayed) AS calibration_gap,
+       avg((calibrated - delayed) * (calibrated - delayed)) AS brier
+FROM a GROUP BY ALL
+"""
+
+
+def calibrator_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved calibrator and flight month of its model's labelled scores:
+    mean calibrated score, observed delay rate, their gap and the Brier
+    score, to tell when a saved calibrator no longer fits and must be refitted.
+
+    Scores are counted per (model, month, score) first; stored scores are
+    rounded, so that table is bounded by the score grid, not by the number
+    of flights, and only it meets the size-checked calibrator table.
+    """
+    counted = (scored(spark, tables_dir).groupBy("model", "MONTH", "score")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("delayed").alias("pos")))
+    cals = read_table(spark, tables_dir, "calibrators").select(
+        "calibrator_id", "model", "feature_mode", "precision_floor", "slope", "intercept")
+    c = C.platt("score", "slope", "intercept")
+    per_score = counted.join(enrich.sized_broadcast(cals), "model").select(
+        "calibrator_id", "model", "feature_mode", "precision_floor", "MONTH", "n", "pos",
+        (F.col("n") * c).alias("cal_sum"),
+        (F.col("n") * c * c - F.lit(2.0) * c * F.col("pos") + F.col("pos")).alias("sq_sum"))
+    g = (per_score.groupBy("calibrator_id", "model", "feature_mode", "precision_floor", "MONTH")
+         .agg(F.sum("n").alias("rows"), F.sum("cal_sum").alias("cal_sum"), F.sum("pos").alias("pos"),
+              F.sum("sq_sum").alias("sq_sum")))
+    rows = F.col("rows").cast("double")
+    return g.select("calibrator_id", "model", "feature_mode", "precision_floor", "MONTH", "rows",
+                    (F.col("cal_sum") / rows).alias("mean_calibrated"), (F.col("pos") / rows).alias("observed_rate"),
+                    ((F.col("cal_sum") - F.col("pos")) / rows).alias("calibration_gap"),
+                    (F.col("sq_sum") / rows).alias("brier"))

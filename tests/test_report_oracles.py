@@ -54,6 +54,7 @@ CASES = [
     (sr.calibration_curve, sr.CALIBRATION_CURVE_SQL),
     (sr.score_distribution, sr.SCORE_DISTRIBUTION_SQL),
     (sr.monthly_model_monitoring, sr.MONTHLY_MONITORING_SQL),
+    (sr.calibrator_drift, sr.CALIBRATOR_DRIFT_SQL),
 ]
 
 
