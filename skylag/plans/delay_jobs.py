@@ -349,15 +349,18 @@ def operational_ablation(spark: SparkSession, tables_dir: str, out_dir: str | No
     feature table: AUC, precision, recall and F1 per decision mode."""
     path = out_dir or new_run_dir(spark, "operational_ablation")
     feats = materialize(history_reports.history_features(spark, tables_dir, operational=True))
-    parts = []
-    for mode, on in (("off", False), ("on", True)):
+
+    def one_mode(toggle):
+        mode, on = toggle
         run = run_history_model(spark, feats, on, f"{path}/{mode}", rounds)
         threshold = float(_chosen_threshold(run)["threshold"])
         test = run.scored.filter(F.col("split") == "test")
         n_test = test.count()
         m = mode_metrics(test, threshold)
-        parts.append(m.select(F.lit(mode).alias("feature_mode"), F.col("mode").alias("decision"),
-                              F.lit(n_test).cast("long").alias("n_test"), "auc", "precision", "recall", "f1"))
+        return m.select(F.lit(mode).alias("feature_mode"), F.col("mode").alias("decision"),
+                        F.lit(n_test).cast("long").alias("n_test"), "auc", "precision", "recall", "f1")
+
+    parts = _in_parallel(one_mode, [("off", False), ("on", True)])
     out = parts[0].unionByName(parts[1])
     out.write.mode("errorifexists").parquet(f"{path}/metrics")
     return spark.read.parquet(f"{path}/metrics")
