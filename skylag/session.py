@@ -2,7 +2,7 @@
 
 Jobs that write artifacts (models, thresholds, clean tables, streaming
 checkpoints) need a folder every executor can reach.  The folder is taken,
-in order, from the ``skylag.work.dir`` setting, from the session's
+in order, from the ``spark.skylag.work.dir`` setting, from the session's
 checkpoint directory (``spark.checkpoint.dir``), or from the SQL
 warehouse directory.  Each run gets its own fresh sub-folder, so a job
 never overwrites or removes what another run wrote.
@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "skylag.work.dir"
+WORK_DIR_CONF = "spark.skylag.work.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "skylag",
@@ -84,10 +84,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def materialize(df):
-    """Cut the lineage of ``df``: a reliable checkpoint in the session's
-    checkpoint folder, or a persisted copy when the session names none."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh run folder and read it back.
+
+    This cuts the lineage: the copy lies in shared storage, so it survives
+    lost executors, and later steps read only the columns they need.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
