@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylag.session import materialize
+from skylag.session import store
 
 # Coarse score bins used to split cumulative sums over the score order.
 ORDER_BINS = 4096
@@ -80,7 +80,7 @@ def roc_auc(df: DataFrame, label: str = "delayed", score: str = "score",
     keys = _by(by)
     # The per-score counts feed two branches; storing them once keeps the
     # scored rows from being read twice.
-    cum = cumulative_below(materialize(score_counts(df, label, score, keys)), keys)
+    cum = cumulative_below(store(score_counts(df, label, score, keys), "score_counts"), keys)
     agg = cum.groupBy(*keys).agg(
         F.sum("__pos").alias("positives"),
         F.sum("__neg").alias("negatives"),
@@ -94,7 +94,7 @@ def roc_curve(df: DataFrame, label: str = "delayed", score: str = "score",
               by: Sequence[str] | None = None) -> DataFrame:
     """One ROC point per distinct score s: tpr and fpr of predicting 1 at score >= s."""
     keys = _by(by)
-    counts = materialize(score_counts(df, label, score, keys))
+    counts = store(score_counts(df, label, score, keys), "score_counts")
     cum = cumulative_below(counts, keys)
     totals = counts.groupBy(*keys).agg(F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
     out = (cum.join(totals, keys, "inner")

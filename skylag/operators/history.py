@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import columns as C
-from skylag.session import materialize
+from skylag.session import store
 
 # Rows per chunk of the chunked plan; bounds the largest window task.
 CHUNK_ROWS = 1 << 16
@@ -197,14 +197,14 @@ def add_history(df: DataFrame, groups: Sequence[tuple[list[str], list[Trailing]]
                 order_cols: Sequence[str] = ("flight_date", "SCHEDULED_DEPARTURE")) -> DataFrame:
     """Add every grouping's trailing features to ``df`` (one row per ``key``).
 
-    ``df`` is materialized once; each grouping then runs on a narrow
+    ``df`` is stored once; each grouping then runs on a narrow
     projection of it (key, group columns, order, values) and its features are
     joined back on ``key``.  Every grouping reads the same stored rows, so the
     plan grows linearly with the number of groupings.
     """
     merged = merge_groups(groups)
     derived = sorted({f.value for _, feats in merged for f in feats if f.value in DERIVED_VALUES})
-    stored = materialize(df)
+    stored = store(df, "history_base")
     valued = stored.withColumns({name: DERIVED_VALUES[name]() for name in derived})
     out = stored
     for keys, feats in merged:

@@ -35,7 +35,7 @@ from skylag.operators import models as M
 from skylag.operators import sampling as S
 from skylag.plans import base, history_reports, training_reports
 from skylag.plans.score_reports import mode_metrics
-from skylag.session import materialize, new_run_dir
+from skylag.session import new_run_dir, store
 from skylag.sources.tables import read_table
 
 # Rounds of boosting the registered reports run; the presets allow up to
@@ -110,8 +110,8 @@ def linear_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     threshold on test, score the test split and save everything."""
     path = out_dir or new_run_dir(spark, "linear_delay_job")
     split = S.stratified_split(schedule_base(spark, tables_dir), "delayed", 0.2, 42)
-    split = materialize(M.with_label(split))
-    train = materialize(S.balanced_weights(split.filter(F.col("split") == "train")))
+    split = store(M.with_label(split), "split_flights")
+    train = store(S.balanced_weights(split.filter(F.col("split") == "train")), "weighted_training_rows")
     test = split.filter(F.col("split") == "test")
     medians = E.exact_medians(train, LINEAR_NUMERIC)
     total = train.count()
@@ -144,7 +144,7 @@ def encoded_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     target encodings fitted on the training split; decisions at 0.5."""
     path = out_dir or new_run_dir(spark, "encoded_delay_job")
     split = S.stratified_split(schedule_base(spark, tables_dir), "delayed", 0.2, 42)
-    split = materialize(M.with_label(split))
+    split = store(M.with_label(split), "split_flights")
     train = split.filter(F.col("split") == "train")
     prior, lookups = E.fit_encoding_bank(train)
     saved = {}
@@ -204,7 +204,7 @@ def fit_boosted(train: DataFrame, others: DataFrame, numeric: list[str], cats: l
     """Encode wide categoricals out of fold, fit trees, pick the best round on
     the validation rows of ``others``, and score all of ``others``."""
     # Stored once: the encodings, the fit and the saved lookups all read it.
-    train = materialize(train)
+    train = store(train, "training_rows")
     indexed, wide = _split_categoricals(train, cats, settings.bins)
     encodings = {}
     tr, ot = train, others
@@ -214,8 +214,8 @@ def fit_boosted(train: DataFrame, others: DataFrame, numeric: list[str], cats: l
     num = list(numeric) + [f"{c}__te" for c in wide]
     # MLlib walks its input once per tree and per level; stored rows keep it
     # from re-running the encoding joins each time.
-    tr = _fit_input(materialize(tr))
-    ot = materialize(ot)
+    tr = _fit_input(store(tr, "encoded_training_rows"))
+    ot = store(ot, "encoded_other_rows")
     model = M.boosted_pipeline(num, indexed, fill, M.gbt(settings, rounds)).fit(tr)
     best, auc = M.best_round_by_auc(model, ot.filter(validation_filter), patience=settings.patience)
     fit = M.BoostedFit(model, best, auc, encodings, prior)
@@ -237,7 +237,7 @@ def boosted_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                       rounds: int = REPORT_ROUNDS, sample_rows: int = training_reports.SAMPLE_ROWS) -> DataFrame:
     path = out_dir or new_run_dir(spark, "boosted_delay_job")
     df = cleaning.sanitize_categoricals(schedule_base(spark, tables_dir), BOOSTED_CATEGORICAL)
-    split = materialize(M.with_label(S.stratified_split(df, "delayed", 0.2, 42)))
+    split = store(M.with_label(S.stratified_split(df, "delayed", 0.2, 42)), "split_flights")
     train = S.stratified_sample(split.filter(F.col("split") == "train"), sample_rows)
     train = S.positive_weight_column(train, "delayed", 1.0)
     test = split.filter(F.col("split") == "test")
@@ -290,7 +290,7 @@ def run_history_model(spark: SparkSession, feats: DataFrame, operational: bool,
     run = fit_boosted(train, others, numeric, HISTORY_CATEGORICAL, prior, settings,
                       min(rounds, settings.max_rounds), F.col("split") == "validation", prior)
     M.save_boosted(spark, run.fit, f"{path}/model")
-    scored = materialize(run.scored)
+    scored = store(run.scored, "scored_flights")
     val = scored.filter(F.col("split") == "validation")
     a, b, _ = cal.platt_fit(val, "delayed", "score")
     pi_target = float(val.agg(F.avg(F.col("delayed").cast("double"))).first()[0])
@@ -315,7 +315,7 @@ def _chosen_threshold(run: HistoryRun, floor: float = PRECISION_FLOOR):
 def history_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       rounds: int = REPORT_ROUNDS) -> DataFrame:
     path = out_dir or new_run_dir(spark, "history_delay_job")
-    feats = materialize(history_reports.history_features(spark, tables_dir, operational=False))
+    feats = store(history_reports.history_features(spark, tables_dir, operational=False), "history_features")
     run = run_history_model(spark, feats, False, path, rounds)
     _save_settings(spark, run, "off", None, 0.5)
     test = run.scored.filter(F.col("split") == "test")
@@ -330,7 +330,7 @@ def history_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def history_operational_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             rounds: int = REPORT_ROUNDS) -> DataFrame:
     path = out_dir or new_run_dir(spark, "history_operational_job")
-    feats = materialize(history_reports.history_features(spark, tables_dir, operational=True))
+    feats = store(history_reports.history_features(spark, tables_dir, operational=True), "history_features")
     run = run_history_model(spark, feats, True, path, rounds)
     chosen = _chosen_threshold(run)
     threshold = float(chosen["threshold"])
@@ -348,7 +348,7 @@ def operational_ablation(spark: SparkSession, tables_dir: str, out_dir: str | No
     """History model with operational features off and on over one shared
     feature table: AUC, precision, recall and F1 per decision mode."""
     path = out_dir or new_run_dir(spark, "operational_ablation")
-    feats = materialize(history_reports.history_features(spark, tables_dir, operational=True))
+    feats = store(history_reports.history_features(spark, tables_dir, operational=True), "history_features")
 
     def one_mode(toggle):
         mode, on = toggle
@@ -373,7 +373,7 @@ def boosted_fit_scores(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Validation and test scores of the history model (toggle off); the model
     and its best round are saved."""
     path = out_dir or new_run_dir(spark, "boosted_fit")
-    feats = materialize(history_reports.history_features(spark, tables_dir, operational=False))
+    feats = store(history_reports.history_features(spark, tables_dir, operational=False), "history_features")
     feats = M.with_label(feats)
     prior = history_reports.training_prior(feats)
     train = S.positive_weight_column(
@@ -419,7 +419,7 @@ def linear_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     """Fit the class-balanced linear pipeline, save it with its preprocessing,
     reload it and score the test months with both copies."""
     path = out_dir or new_run_dir(spark, "model_roundtrip")
-    df = materialize(M.with_label(schedule_base(spark, tables_dir)))
+    df = store(M.with_label(schedule_base(spark, tables_dir)), "labelled_flights")
     train = S.balanced_weights(df.filter(F.col("MONTH").isin(list(range(1, 9)))))
     medians = E.exact_medians(train, LINEAR_NUMERIC)
     model = M.linear_pipeline(LINEAR_NUMERIC, LINEAR_CATEGORICAL, medians,
@@ -440,8 +440,8 @@ DESIGN_CATEGORICAL = training_reports.ONE_HOT_COLUMNS
 
 def _design_training(spark: SparkSession, tables_dir: str):
     df = M.with_label(training_reports.one_hot_inputs(spark, tables_dir))
-    df = materialize(df)
-    train = materialize(S.balanced_weights(training_reports.training_rows(df)))
+    df = store(df, "labelled_flights")
+    train = store(S.balanced_weights(training_reports.training_rows(df)), "weighted_training_rows")
     medians = E.exact_medians(train, DESIGN_NUMERIC)
     return df, train, medians
 

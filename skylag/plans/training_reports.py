@@ -15,7 +15,7 @@ from skylag.operators import cleaning, enrich
 from skylag.operators import encoding as E
 from skylag.operators import sampling as S
 from skylag.plans import base
-from skylag.session import materialize, new_run_dir
+from skylag.session import new_run_dir, store
 from skylag.sources.tables import read_table
 
 LAB = base.LABELLED_FLIGHTS_SQL
@@ -92,7 +92,7 @@ def encoding_bank(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     attach them to every labelled flight (raw codes dropped)."""
     lab = labelled(spark, tables_dir)
     hour, _ = C.clock_hour_minute("SCHEDULED_DEPARTURE")
-    lab = materialize(lab.withColumn("sched_dep_hour", hour))
+    lab = store(lab.withColumn("sched_dep_hour", hour), "labelled_flights")
     train = training_rows(lab)
     prior, lookups = E.fit_encoding_bank(train)
     path = out_dir or new_run_dir(spark, "target_encodings")
