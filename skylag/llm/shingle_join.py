@@ -8,10 +8,10 @@ that group.  The bound never rules out a link, so the result is exact:
 * A document linked to another shares at least ``threshold`` of its own
   shingles with it.  A first pass over a fixed share of all shingles drops
   the documents that have too few shingles in common with any other one.
-* The others are grouped around hubs: of all documents with the same smallest
+* The others are compared with hubs: of all documents with the same smallest
   shingle (under several orders) the one with the most frequent shingles.
-  Only verified neighbours of a hub join its group, so a large family of
-  copies costs one comparison a member, not one a pair.
+  Documents that verified links to hubs connect form a group, so a large
+  family of copies costs a few comparisons a member, not one a pair.
 * Between groups, rows of the matrix whose shingle lies in one group only are
   dropped.  What is left gives the candidate groups and their members, and
   each such pair is verified on its full shingle sets.
@@ -36,7 +36,9 @@ WORDS = 5
 THRESHOLD_PERCENT = 80
 #: Share of all shingles that the first pass counts, in 1/256; must exceed 1 - threshold.
 _COUNTED = 77
-_ORDERS = 4
+_ORDERS = 8
+#: Orders under which a document and a hub must have the same smallest shingle to be compared in full.
+_AGREEING_ORDERS = 3
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -105,9 +107,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Links (``a``, ``b``) between set keys that connect all similar documents.
 
-    Not every similar pair is listed: inside a group each member is linked to
-    the group's hub, and pairs of different groups are listed in full, so the
-    links have the same connected components as all similar pairs.
+    Not every similar pair is listed: the members of a group are linked to its
+    hubs, and pairs of different groups are listed in full, so the links have
+    the same connected components as all similar pairs.
     """
     if (100 - percent) * 256 >= _COUNTED * 100:
         raise ValueError("the counted share of shingles must exceed 1 - threshold")
@@ -116,22 +118,25 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = THRESHOLD_P
     counted = distinct.select("set_key", "n", F.size("tokens").alias("z"), F.explode_outer("tokens").alias("token"))
     spread = counted.withColumn("df", F.count("*").over(Window.partitionBy("token")))
     possible = store(spread.groupBy("set_key", "n", "z").agg(
-        F.count_if((F.col("df") > 1) & F.col("token").isNotNull()).alias("shared"), F.avg("df").alias("weight"))
-        .where(F.col("shared") >= F.col("z") - _missing(F.col("n"), percent)).select("set_key", "n", "weight"), "possible")
+        F.count_if((F.col("df") > 1) & F.col("token").isNotNull()).alias("shared"), F.avg("df").alias("weight"), F.sum("df").cast("double").alias("mass"))
+        .where(F.col("shared") >= F.col("z") - _missing(F.col("n"), percent)).select("set_key", "n", "weight", "mass"), "possible")
     found = _sets(docs, words, build_filter(possible, "set_key")).dropDuplicates(["set_key"])
     sets = store(found.join(possible, "set_key"), "sets")
 
     # Groups: verified neighbours of hubs.
-    keyed = sets.select("set_key", "weight", F.posexplode("least").alias("order", "key"))
-    hubs = keyed.groupBy("order", "key").agg(F.max(F.struct("weight", "set_key")).alias("hub"), F.count("*").alias("c"))
-    near_hub = (keyed.join(hubs.where("c > 1"), ["order", "key"])
-                .select(F.col("set_key").alias("a"), F.col("hub.set_key").alias("b"), F.col("hub.weight").alias("w"))
-                .where("a <> b").distinct())
-    stars = store(_verified(near_hub.select("a", "b"), sets, percent).join(near_hub, ["a", "b"]), "stars")
-    group_of = stars.groupBy(F.col("a").alias("set_key")).agg(F.max(F.struct("w", "b")).alias("best"))
-    grouped = (sets.select("set_key", "n", "weight", "tokens").join(group_of, "set_key", "left")
-               .withColumn("own", F.struct(F.col("weight").alias("w"), F.col("set_key").alias("b")))
-               .withColumn("group", F.greatest(F.coalesce("best", "own"), "own")["b"]))
+    # Half of the orders look for the hub with the most frequent shingles on average, half for the largest sum.
+    # Ties are broken anew for each order, so that a family gets several hubs.
+    keyed = sets.select("set_key", "weight", "mass", "least", F.posexplode("least").alias("order", "key")) \
+        .withColumn("pull", F.when(F.col("order") % 2 == 0, F.col("weight")).otherwise(F.col("mass"))) \
+        .withColumn("tie", F.xxhash64("order", "set_key"))
+    hubs = keyed.groupBy("order", "key").agg(F.max(F.struct("pull", "tie", "set_key", "least")).alias("hub"), F.count("*").alias("c"))
+    agreeing = F.size(F.filter(F.zip_with("least", "hub.least", lambda x, y: x == y), lambda same: same))
+    near_hub = (keyed.join(hubs.where("c > 1"), ["order", "key"]).where(agreeing >= _AGREEING_ORDERS)
+                .select(F.col("set_key").alias("a"), F.col("hub.set_key").alias("b")).where("a <> b").distinct())
+    stars = store(_verified(near_hub, sets, percent), "stars")
+    groups = connected_components(stars).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
+    grouped = sets.select("set_key", "n", "tokens").join(groups, "set_key", "left") \
+        .withColumn("group", F.coalesce("group", "set_key"))
 
     # The matrix, without shingles that lie in one group only.
     everywhere = Window.partitionBy("token")
@@ -156,7 +161,7 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = THRESHOLD_P
               .join(crossing.select(F.col("set_key").alias("a"), "token"), "a").join(unions, ["g", "token"])
               .groupBy("a", "n", "g").agg(F.count("*").alias("bound"))
               .where(F.col("bound") >= F.col("n") - _missing(F.col("n"), percent)))
-    return stars.select("a", "b").union(_verified(across.join(opened, ["a", "g"]).select("a", "b"), sets, percent))
+    return stars.union(_verified(across.join(opened, ["a", "g"]).select("a", "b"), sets, percent))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
