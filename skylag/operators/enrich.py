@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Reference lists above this many rows are not broadcast by hint.
-MAX_BROADCAST_ROWS = 2_000_000
-
 AIRPORT_ATTRIBUTES = {
     "AIRPORT": "AIRPORT_NAME",
     "CITY": "CITY",
@@ -24,12 +22,6 @@ AIRPORT_ATTRIBUTES = {
 }
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint ``dim`` only when it has at most ``max_rows`` rows."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def airline_names(airlines: DataFrame, one_per_code: bool = False) -> DataFrame:
     """(IATA_CODE, AIRLINE_NAME); with ``one_per_code`` a repeated code keeps its
     alphabetically smallest name."""
@@ -39,27 +31,24 @@ def airline_names(airlines: DataFrame, one_per_code: bool = False) -> DataFrame:
     return named
 
 
-def join_airline(flights: DataFrame, airlines: DataFrame, one_per_code: bool = False,
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_airline(flights: DataFrame, airlines: DataFrame, one_per_code: bool = False) -> DataFrame:
     """Left join adding ``AIRLINE_NAME``; the flight's code stays in ``AIRLINE``.
 
     The list's own ``AIRLINE`` column is the carrier name, so it is renamed
     before the join.  A code listed twice yields one row per name unless
     ``one_per_code`` is set.
     """
-    dim = sized_broadcast(airline_names(airlines, one_per_code), max_rows)
+    dim = airline_names(airlines, one_per_code)
     return (flights.join(dim, flights["AIRLINE"] == dim["__code"], "left")
                    .drop("__code"))
 
 
 def join_airport(flights: DataFrame, airports: DataFrame, key: str, prefix: str,
-                 attributes: dict[str, str] | None = None,
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 attributes: dict[str, str] | None = None) -> DataFrame:
     """Left join adding ``{prefix}{name}`` airport attributes for the code in ``key``."""
     attrs = AIRPORT_ATTRIBUTES if attributes is None else attributes
     dim = airports.select(F.col("IATA_CODE").alias(f"__{prefix}code"),
                           *[F.col(src).alias(f"{prefix}{dst}") for src, dst in attrs.items()])
-    dim = sized_broadcast(dim, max_rows)
     return (flights.join(dim, flights[key] == dim[f"__{prefix}code"], "left")
                    .drop(f"__{prefix}code"))
 

@@ -221,19 +221,13 @@ def congestion(df: DataFrame) -> DataFrame:
     arrivals in its (date, destination, arrival hour), own row included, plus
     ``log1p`` of each.  Null keys form their own groups.
 
-    Counts are a grouped aggregate (map-side combined) joined back on a
-    struct key; the join is an ordinary equi-join, so AQE can split a hot
-    (hub, day, hour) partition.
+    An hour of one airport is a small group, so both counts are windows and
+    the input is computed once.
     """
     dep_hour, _ = C.clock_hour_minute("SCHEDULED_DEPARTURE")
     arr_hour, _ = C.clock_hour_minute("SCHEDULED_ARRIVAL")
-    keyed = df.withColumns({
-        "__ok": F.struct(F.col("flight_date"), F.col("ORIGIN_AIRPORT"), dep_hour.alias("h")),
-        "__dk": F.struct(F.col("flight_date"), F.col("DESTINATION_AIRPORT"), arr_hour.alias("h")),
-    })
-    dep = keyed.groupBy("__ok").agg(F.count(F.lit(1)).alias("origin_day_hour_volume"))
-    arr = keyed.groupBy("__dk").agg(F.count(F.lit(1)).alias("dest_day_hour_volume"))
-    out = keyed.join(dep, "__ok", "inner").join(arr, "__dk", "inner")
+    out = df.withColumns({
+        "origin_day_hour_volume": F.count(F.lit(1)).over(Window.partitionBy("flight_date", "ORIGIN_AIRPORT", dep_hour)),
+        "dest_day_hour_volume": F.count(F.lit(1)).over(Window.partitionBy("flight_date", "DESTINATION_AIRPORT", arr_hour))})
     return (out.withColumns({"origin_logvol": F.log1p("origin_day_hour_volume"),
-                             "dest_logvol": F.log1p("dest_day_hour_volume")})
-               .drop("__ok", "__dk"))
+                             "dest_logvol": F.log1p("dest_day_hour_volume")}))

@@ -169,25 +169,10 @@ def encoded_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # --- boosted helpers ---------------------------------------------------------
 
-def _split_categoricals(train: DataFrame, cats: list[str], bins: int) -> tuple[list[str], list[str]]:
-    """Categoricals few enough for tree splits, and the rest (target-encoded)."""
-    row = train.agg(*[F.approx_count_distinct(c).alias(c) for c in cats]).first()
-    limit = bins // 2
-    indexed = [c for c in cats if row[c] <= limit]
-    return indexed, [c for c in cats if c not in indexed]
-
-
-def _fit_input(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
-    """Stored training rows in as few partitions as their size needs.
-
-    Every partition sends full split statistics for each node at each tree
-    level, so spare partitions only add shuffle volume.  The training rows
-    are bounded by the sample caps, so this stays small at any table size.
-    """
-    wanted = -(-df.count() // rows_per_partition)
-    limit = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(wanted, limit))
-    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+#: Categoricals with many values; trees get their out-of-fold delay rates instead.
+WIDE_CATEGORICAL = {"ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "TAIL_NUMBER", "ROUTE"}
+#: Tree fits draw rows per partition, so the partitioning is part of the model's definition.
+FIT_PARTITIONS = 8
 
 
 @dataclass
@@ -205,7 +190,7 @@ def fit_boosted(train: DataFrame, others: DataFrame, numeric: list[str], cats: l
     the validation rows of ``others``, and score all of ``others``."""
     # Stored once: the encodings, the fit and the saved lookups all read it.
     train = store(train, "training_rows")
-    indexed, wide = _split_categoricals(train, cats, settings.bins)
+    indexed, wide = [c for c in cats if c not in WIDE_CATEGORICAL], [c for c in cats if c in WIDE_CATEGORICAL]
     encodings = {}
     tr, ot = train, others
     for c in wide:
@@ -214,7 +199,7 @@ def fit_boosted(train: DataFrame, others: DataFrame, numeric: list[str], cats: l
     num = list(numeric) + [f"{c}__te" for c in wide]
     # MLlib walks its input once per tree and per level; stored rows keep it
     # from re-running the encoding joins each time.
-    tr = _fit_input(store(tr, "encoded_training_rows"))
+    tr = store(tr, "encoded_training_rows").repartition(FIT_PARTITIONS, "flight_id").sortWithinPartitions("flight_id")
     ot = store(ot, "encoded_other_rows")
     model = M.boosted_pipeline(num, indexed, fill, M.gbt(settings, rounds)).fit(tr)
     best, auc = M.best_round_by_auc(model, ot.filter(validation_filter), patience=settings.patience)

@@ -355,16 +355,12 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = enr.agg(F.count(F.lit(1)).alias("enriched"), F.count_if(completed).alias("completed"),
                     F.count_if(known).alias("known_outcome"), F.count_if(valid).alias("valid_date"))
     names = ["raw", "current", "enriched", "completed", "known_outcome", "valid_date"]
-    parts = [raw, current, later]
-    pieces = []
-    for part in parts:
-        for name in part.columns:
-            pieces.append(part.select(F.lit(names.index(name) + 1).alias("stage_no"),
-                                      F.lit(name).alias("stage"), F.col(name).cast("long").alias("rows")))
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def unpivoted(row: DataFrame) -> DataFrame:
+        return row.select(F.explode(F.array(*[F.struct(F.lit(names.index(n) + 1).alias("stage_no"), F.lit(n).alias("stage"),
+                                                       F.col(n).cast("long").alias("rows")) for n in row.columns])).alias("r")).select("r.*")
+
+    return unpivoted(raw).unionByName(unpivoted(current)).unionByName(unpivoted(later))
 
 
 # Delay rate per split and overall (split null) over the history base.
@@ -423,6 +419,6 @@ def carrier_month_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = lab.groupBy("AIRLINE", "MONTH").agg(F.count(F.lit(1)).alias("flights"),
                                               F.sum("delayed").cast("long").alias("delayed_flights"))
     names = enrich.airline_names(read_table(spark, tables_dir, "airlines"), one_per_code=True)
-    joined = agg.join(enrich.sized_broadcast(names), agg["AIRLINE"] == names["__code"], "left")
+    joined = agg.join(names, agg["AIRLINE"] == names["__code"], "left")
     return joined.select("AIRLINE", "MONTH", F.trim("AIRLINE_NAME").alias("airline_name"), "flights",
                          "delayed_flights", (F.col("delayed_flights") / F.col("flights")).alias("delay_rate"))

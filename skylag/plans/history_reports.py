@@ -10,7 +10,7 @@ group.  ``*_SQL`` constants state the same columns as DuckDB window SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import columns as C
@@ -305,3 +305,51 @@ def route_week_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("flights"), F.sum("delayed").cast("long").alias("delayed_flights"),
                    F.avg("delayed").alias("observed_rate"), F.avg("te_route_w30").alias("trailing_rate"),
                    F.count("te_route_w30").alias("flights_with_history")))
+
+
+def _clock_minutes_sql(c: str) -> str:
+    return f"CASE WHEN {c} >= 0 AND {c} < 2400 AND floor({c}) % 100 <= 59 THEN floor({c} / 100) * 60 + floor({c}) % 100 END"
+
+
+# Each flight beside the one its aircraft flew before on that day.
+AIRCRAFT_DELAY_SQL = f"""
+WITH f AS (
+  SELECT *, {_clock_minutes_sql("SCHEDULED_DEPARTURE")} AS dep, {_clock_minutes_sql("SCHEDULED_ARRIVAL")} AS arr,
+         CASE WHEN trim(TAIL_NUMBER) <> '' AND TAIL_NUMBER NOT IN ('nan', 'NaN', '<NA>', 'None') THEN TAIL_NUMBER END AS aircraft
+  FROM ({base.HISTORY_BASE_SQL})),
+p AS (
+  SELECT *, lag(flight_id) OVER w AS p_id, lag(DEPARTURE_DELAY) OVER w AS p_delay, lag(DESTINATION_AIRPORT) OVER w AS p_dest,
+         lag(dep) OVER w AS p_dep, lag(arr) OVER w AS p_arr
+  FROM f WINDOW w AS (PARTITION BY aircraft, flight_date ORDER BY SCHEDULED_DEPARTURE NULLS FIRST, flight_id))
+SELECT flight_id, TAIL_NUMBER, DEPARTURE_DELAY AS departure_delay,
+       CASE WHEN aircraft IS NOT NULL THEN p_id END AS previous_flight_id,
+       CASE WHEN aircraft IS NOT NULL THEN p_delay END AS previous_departure_delay,
+       CASE WHEN aircraft IS NOT NULL AND p_dest = ORIGIN_AIRPORT
+            THEN dep - p_arr - CASE WHEN p_arr < p_dep - 180 THEN 1440 WHEN p_dep IS NOT NULL THEN 0 END END AS turnaround_minutes
+FROM p
+"""
+
+
+def aircraft_delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flight, the delay of its aircraft's previous flight that day and the scheduled turnaround.
+
+    Flights without a usable tail number have no previous flight; each is a
+    group of its own, so they never meet in one task.  The turnaround is null
+    unless the previous flight ended where this one starts and all clocks are
+    valid; an arrival over three hours before its own departure is the next day's.
+    """
+    def minutes(c: str) -> Column:
+        hour, minute = C.clock_hour_minute(c)
+        return hour * 60 + minute
+
+    tail = F.col("TAIL_NUMBER")
+    aircraft = F.when((F.trim(tail) != "") & ~tail.isin("nan", "NaN", "<NA>", "None"), tail)
+    rows = base.history_base(spark, tables_dir).withColumns({"aircraft": aircraft, "dep": minutes("SCHEDULED_DEPARTURE"), "arr": minutes("SCHEDULED_ARRIVAL")})
+    day = Window.partitionBy("aircraft", "flight_date", F.when(F.col("aircraft").isNull(), F.col("flight_id"))) \
+        .orderBy(F.col("SCHEDULED_DEPARTURE").asc_nulls_first(), "flight_id")
+    previous = F.lag(F.struct("flight_id", "DEPARTURE_DELAY", "DESTINATION_AIRPORT", "dep", "arr")).over(day)
+    arrived = F.col("p.arr") + F.when(F.col("p.arr") < F.col("p.dep") - 180, 1440).when(F.col("p.dep").isNotNull(), 0)
+    return rows.withColumn("p", previous).select(
+        "flight_id", "TAIL_NUMBER", F.col("DEPARTURE_DELAY").alias("departure_delay"), F.col("p.flight_id").alias("previous_flight_id"),
+        F.col("p.DEPARTURE_DELAY").alias("previous_departure_delay"),
+        F.when(F.col("p.DESTINATION_AIRPORT") == F.col("ORIGIN_AIRPORT"), F.col("dep") - arrived).cast("double").alias("turnaround_minutes"))

@@ -468,7 +468,7 @@ def calibrator_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     cals = read_table(spark, tables_dir, "calibrators").select(
         "calibrator_id", "model", "feature_mode", "precision_floor", "slope", "intercept")
     c = C.platt("score", "slope", "intercept")
-    per_score = counted.join(enrich.sized_broadcast(cals), "model").select(
+    per_score = counted.join(cals, "model").select(
         "calibrator_id", "model", "feature_mode", "precision_floor", "MONTH", "n", "pos",
         (F.col("n") * c).alias("cal_sum"),
         (F.col("n") * c * c - F.lit(2.0) * c * F.col("pos") + F.col("pos")).alias("sq_sum"))

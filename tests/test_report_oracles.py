@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from skylag.plans import feed_reports as fr
+from skylag.plans import history_reports as hr
 from skylag.plans import score_reports as sr
 from tests.oracle import assert_same
 
@@ -30,6 +31,7 @@ CASES = [
     (fr.origin_attributes, fr.ORIGIN_ATTRIBUTES_SQL),
     (fr.destination_attributes, fr.DESTINATION_ATTRIBUTES_SQL),
     (fr.enriched_flights, fr.ENRICHED_FLIGHTS_SQL),
+    (hr.aircraft_delay_propagation, hr.AIRCRAFT_DELAY_SQL),
     (fr.stage_counts, fr.STAGE_COUNTS_SQL),
     (fr.label_prevalence, fr.LABEL_PREVALENCE_SQL),
     (fr.temporal_split, fr.TEMPORAL_SPLIT_SQL),
