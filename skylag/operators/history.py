@@ -22,7 +22,7 @@ Two plans compute the same numbers:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -192,6 +192,17 @@ def merge_groups(groups: Sequence[tuple[list[str], list[Trailing]]]) -> list[tup
     return [(list(k), v) for k, v in merged.items()]
 
 
+def _each_grouping(stored: DataFrame, groups: Sequence[tuple[list[str], list[Trailing]]], method: str, chunk_rows: int,
+                   key: str, order_cols: Sequence[str]) -> Iterator[tuple[list[str], list[str], DataFrame]]:
+    """Keys, feature names and trailing features of each grouping, from a narrow projection of ``stored``."""
+    merged = merge_groups(groups)
+    derived = sorted({f.value for _, feats in merged for f in feats if f.value in DERIVED_VALUES})
+    valued = stored.withColumns({name: DERIVED_VALUES[name]() for name in derived})
+    for keys, feats in merged:
+        needed = list(dict.fromkeys([key, *order_cols, *keys, *[f.value for f in feats]]))
+        yield keys, [f.out for f in feats], trailing_means(valued.select(*needed), keys, feats, method=method, chunk_rows=chunk_rows)
+
+
 def add_history(df: DataFrame, groups: Sequence[tuple[list[str], list[Trailing]]],
                 method: str = "chunked", chunk_rows: int = CHUNK_ROWS, key: str = "flight_id",
                 order_cols: Sequence[str] = ("flight_date", "SCHEDULED_DEPARTURE")) -> DataFrame:
@@ -202,18 +213,42 @@ def add_history(df: DataFrame, groups: Sequence[tuple[list[str], list[Trailing]]
     joined back on ``key``.  Every grouping reads the same stored rows, so the
     plan grows linearly with the number of groupings.
     """
-    merged = merge_groups(groups)
-    derived = sorted({f.value for _, feats in merged for f in feats if f.value in DERIVED_VALUES})
-    stored = store(df, "history_base")
-    valued = stored.withColumns({name: DERIVED_VALUES[name]() for name in derived})
-    out = stored
-    for keys, feats in merged:
-        needed = list(dict.fromkeys([key, *order_cols, *keys, *[f.value for f in feats]]))
-        part = trailing_means(valued.select(*needed), keys, feats, method=method, chunk_rows=chunk_rows)
-        out = out.join(part.select(key, *[f.out for f in feats]), key, "left")
+    out = stored = store(df, "history_base")
+    for _, names, part in _each_grouping(stored, groups, method, chunk_rows, key, order_cols):
+        out = out.join(part.select(key, *names), key, "left")
     return out
 
 
+def _each_cutoff(df: DataFrame) -> DataFrame:
+    """Every row twice: with its date, and with the first day of its month, as the end of what is known."""
+    ends = {"day": F.col("flight_date"), "month": F.trunc("flight_date", "month")}
+    return df.withColumn("__until", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("cutoff"), end.alias("end")) for name, end in ends.items()])))
+
+
+def cutoff_history(df: DataFrame, groups: Sequence[tuple[list[str], list[Trailing]]], chunk_rows: int = CHUNK_ROWS,
+                   key: str = "flight_id", order_cols: Sequence[str] = ("flight_date", "SCHEDULED_DEPARTURE")) -> DataFrame:
+    """Trailing features that see only flights before the flight's own day, or month.
+
+    Returns ``key``, ``cutoff`` (``day`` or ``month``) and the features, two
+    rows per flight.  History is ordered by date, so what precedes a group's
+    first flight of a day or month is all that was known before it began: the
+    usual trailing feature of that first flight holds for the group's others.
+    """
+    stored = store(df, "history_base")
+    keyed = list(dict.fromkeys(k for keys, _ in groups for k in keys))
+    out = _each_cutoff(stored.select(key, *dict.fromkeys([*keyed, "flight_date"])))
+    features = []
+    for keys, names, part in _each_grouping(stored, groups, "chunked", chunk_rows, key, order_cols):
+        group = F.struct(*keys).alias("__g")
+        first = (_each_cutoff(part).groupBy(group, "__until")
+                 .agg(F.min_by(F.struct(*names), F.struct(*order_cols, key)).alias("__first")))
+        out = (out.withColumn("__g", F.struct(*keys)).join(first, ["__g", "__until"], "left")
+               .select(key, *keyed, "__until", *features, "__first.*"))
+        features += names
+    return out.select(key, "__until.cutoff", *features)
+
+
 # --- congestion ------------------------------------------------------------
 
 def congestion(df: DataFrame) -> DataFrame:

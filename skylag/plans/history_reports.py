@@ -26,10 +26,6 @@ HIST = base.HISTORY_BASE_SQL
 HISTORY_CATEGORICALS = ["AIRLINE", "ORIGIN_AIRPORT", "ORIGIN_STATE", "DESTINATION_AIRPORT", "DEST_STATE",
                         "sched_dep_period", "sched_arr_period", "distance_bucket", "TAIL_NUMBER", "ROUTE"]
 
-HISTORY_NUMERIC = ["YEAR", "MONTH", "DAY", "DAY_OF_WEEK", "FLIGHT_NUMBER", "DISTANCE", "SCHEDULED_TIME",
-                   "sched_dep_hour", "sched_dep_minute", "sched_arr_hour", "sched_arr_minute", "is_weekend",
-                   "day_of_year", "doy_sin", "doy_cos", "origin_logvol", "dest_logvol"]
-
 BASELINE_COLUMNS = [f.out for _, feats in H.baseline_groups() for f in feats]
 OPERATIONAL_COLUMNS = [f.out for _, feats in H.operational_groups() for f in feats]
 
@@ -201,6 +197,12 @@ def route_history(spark: SparkSession, tables_dir: str, method: str = "chunked")
     return _one_grouping(spark, tables_dir, [(["ROUTE"], feats)], ["ROUTE"] + [f.out for f in feats], method)
 
 
+def cutoff_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All trailing features as known before the flight's day and before its month, a row for each."""
+    groups = H.baseline_groups() + H.operational_groups()
+    return H.cutoff_history(history_rows(spark, tables_dir), groups).select("flight_id", "cutoff", *BASELINE_COLUMNS, *OPERATIONAL_COLUMNS)
+
+
 def scheduled_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = H.congestion(base.history_base(spark, tables_dir))
     return df.select("flight_id", "origin_day_hour_volume", "dest_day_hour_volume", "origin_logvol", "dest_logvol")

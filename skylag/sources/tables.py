@@ -94,8 +94,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "calibrators": CALIBRATORS_SCHEMA,
 }
 
-# Textual spellings of a missing value that CSV exports of the feed carry.
-MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "nan", "NaN", "<NA>", "None"]
+# Spellings of a missing value in CSV exports of the feed; text must equal one exactly.
+MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                  "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -116,41 +117,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def _missing_to_null(c: Column) -> Column:
-    return F.when(F.trim(c).isin(MISSING_TOKENS), F.lit(None)).otherwise(c)
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str,
-                   columns: list[str] | None = None) -> DataFrame:
-    """Read a headed CSV export of one of the tables.
-
-    Columns are matched by header name, not position; every value is read as
-    text, missing-value spellings become null and the result is cast to the
-    declared type with ``try_cast`` (text that does not parse becomes null).
-    ``columns`` keeps only the named columns, so the scan can prune the rest.
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """Text of a CSV field as ``kind``; missing spellings, unreadable and infinite numbers become null."""
+    if isinstance(kind, T.StringType):
+        return F.when(~text.isin(MISSING_TOKENS), text)
+    if isinstance(kind, T.DoubleType):
+        number = text.try_cast(kind)
+        return F.when(F.abs(number) < float("inf"), number)
+    if isinstance(kind, T.IntegralType):
+        # Whole numbers may be exported as "3.0".
+        return F.coalesce(text.try_cast(kind), text.try_cast("double").try_cast(kind))
+    return text.try_cast(kind)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, columns: list[str] | None = None,
+                   line_sep: str | None = None) -> DataFrame:
+    """Read a headed CSV export (a file, or a folder of them) of one of the tables.
+
+    Columns are matched by header name and take their declared types; a
+    declared column that the header lacks is left out.  ``columns`` keeps only
+    the named ones.  Quotes inside a field are doubled.  Fields may hold line
+    breaks, so Spark reads each file in one task: deliver large exports as
+    many files.  Give ``line_sep`` if quoted fields mix kinds of line breaks.
     """
-    schema = SCHEMAS[name]
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    wanted = columns or [f.name for f in schema.fields]
-    present = set(raw.columns)
-    out = []
-    for field in schema.fields:
-        if field.name not in wanted:
-            continue
-        if field.name in present:
-            text = _missing_to_null(F.col(field.name))
-            if isinstance(field.dataType, (T.ShortType, T.IntegerType, T.LongType)):
-                # Integral columns may be exported as "3.0": go through double.
-                as_double = text.try_cast("double")
-                value = F.when(
-                    F.isnan(as_double) | (F.abs(as_double) >= F.lit(9.0e15)), F.lit(None)
-                ).otherwise(as_double)
-                col = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).try_cast(field.dataType)
-            elif isinstance(field.dataType, T.StringType):
-                col = F.col(field.name)
-            else:
-                col = text.try_cast(field.dataType)
-        else:
-            col = F.lit(None).cast(field.dataType)
-        out.append(col.alias(field.name))
-    return raw.select(*out)
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    raw = (reader.option("lineSep", line_sep) if line_sep else reader).csv(path)
+    wanted = [f for f in SCHEMAS[name].fields if f.name in raw.columns and (columns is None or f.name in columns)]
+    return raw.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in wanted])

@@ -105,3 +105,27 @@ def test_label_change_does_not_leak_backwards(spark, small_dir):
     b = b.join(same_day_later, "flight_id", "left_anti").unionByName(
         b.filter(F.col("flight_id") == target.flight_id))
     assert a.exceptAll(b).count() == 0
+
+
+def test_cutoffs_match_brute_force(spark, odd_dir):
+    """The last flights of the group before the day, or month, counted one by one."""
+    groups = [(["ORIGIN_AIRPORT"], [H.Trailing("a", "delayed", 7, 3), H.Trailing("b", "__dep_delay", 30, 20)]),
+              (["AIRLINE", "DAY_OF_WEEK"], [H.Trailing("c", "delayed", 5, 5)])]
+    base = hr.history_rows(spark, odd_dir)
+    got = {(r.flight_id, r.cutoff): (r.a, r.b, r.c) for r in H.cutoff_history(base, groups, chunk_rows=31).collect()}
+    rows = base.select("*", H.DERIVED_VALUES["__dep_delay"]().alias("__dep_delay")).collect()
+    rows.sort(key=lambda r: (r.flight_date, r.SCHEDULED_DEPARTURE is not None, r.SCHEDULED_DEPARTURE or 0, r.flight_id))
+    assert len(got) == 2 * len(rows)
+    members = {}
+    for keys, _ in groups:
+        for r in rows:
+            members.setdefault((*keys, *[r[k] for k in keys]), []).append(r)
+    for r in rows[::5]:
+        for cutoff, end in (("day", r.flight_date), ("month", r.flight_date.replace(day=1))):
+            want = []
+            for keys, feats in groups:
+                known = [x for x in members[(*keys, *[r[k] for k in keys])] if x.flight_date < end]
+                for f in feats:
+                    values = [x[f.value] for x in known[-f.window:] if x[f.value] is not None]
+                    want.append(sum(values) / len(values) if len(values) >= f.min_count else None)
+            assert got[r.flight_id, cutoff] == pytest.approx(tuple(want)), (r.flight_id, cutoff)
