@@ -95,10 +95,17 @@ def test_repeated_and_changed_lines_go(spark):
     rows = [(1, "\n".join(lines[:3])), (2, "\n".join([lines[3], lines[1].upper(), "short line", lines[4]])), (3, "short line\n" + lines[5]),
             (4, slightly), (5, None), (6, ""), (7, lines[2] + "\n")]
     out = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert out == {**dict(rows), 2: "\n".join([lines[3], "short line", lines[4]]), 7: "", 4: out[4]}
+    assert out == {**dict(rows), 2: "\n".join([lines[3], "short line", lines[4]]), 3: lines[5], 7: "", 4: out[4]}
     assert out[4] in ("", slightly)  # a changed line is a candidate with high probability only
 
 
+def test_nothing_is_left_of_a_copy_with_short_lines(spark):
+    text = "Chapter 1\n" + _prose(random.Random(8), 30) + "\n\nYes.\n---"
+    rows = [(1, text), (2, text), (3, "Chapter 2\n yes. \nNo."), (4, None)]
+    out = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: text, 2: "", 3: "Chapter 2\nNo.", 4: None}
+
+
 def test_quality_counts(docs, texts):
     def measures(text: str | None) -> tuple:
         text = text or ""
