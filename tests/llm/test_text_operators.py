@@ -95,8 +95,39 @@ def test_repeated_and_changed_lines_go(spark):
     rows = [(1, "\n".join(lines[:3])), (2, "\n".join([lines[3], lines[1].upper(), "short line", lines[4]])), (3, "short line\n" + lines[5]),
             (4, slightly), (5, None), (6, ""), (7, lines[2] + "\n")]
     out = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert out == {**dict(rows), 2: "\n".join([lines[3], "short line", lines[4]]), 3: lines[5], 7: "", 4: out[4]}
-    assert out[4] in ("", slightly)  # a changed line is a candidate with high probability only
+    assert out == {**dict(rows), 2: "\n".join([lines[3], "short line", lines[4]]), 3: lines[5], 7: "", 4: ""}
+
+
+def _word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_changed_lines_of_all_lengths_equal_all_pairs(spark):
+    rng = random.Random(11)
+    lines = []
+    for n in (5, 6, 9, 10, 15, 20, 33, 50, 120):
+        for _ in range(4):
+            base = _prose(rng, n).split()
+            lines.append(base)
+            for share in (0.1, 0.2, 0.25):
+                words = list(base)
+                for at in sorted(rng.sample(range(len(words)), int(n * share)), reverse=True):
+                    words[at:at + 1] = rng.choice([[], ["changed"], [words[at], "added"]])
+                lines.append(words)
+    rng.shuffle(lines)
+    group = list(range(len(lines)))
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        a, b = lines[i], lines[j]
+        if a == b or min(len(a), len(b)) >= 5 and group[i] != group[j] and _word_edits(a, b) <= max(len(a), len(b)) / 5:
+            group = [group[i] if g == group[j] else g for g in group]
+    want = {i: "" if group[i] in group[:i] else " ".join(x) for i, x in enumerate(lines)}
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(rows).collect()} == want
 
 
 def test_nothing_is_left_of_a_copy_with_short_lines(spark):
