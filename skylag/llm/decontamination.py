@@ -4,7 +4,8 @@ Spaced seeds: a mask over a run of words marks the positions that count; the
 others may differ.  The words at the marked positions of every window are
 hashed under each mask, on the benchmark and on the training side, and equal
 hashes are joined.  Around each hit the two texts are then laid side by side
-and the best aligned stretch is kept if enough of its words agree.
+and the best aligned stretch that is long enough is kept if enough of its
+words agree.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from skylag.llm.text_arrays import BARE_WORDS, list_array, sequence_hashes, slic
 from skylag.llm.text_tables import free_name, read_text_table, text_key
 from skylag.session import store
 
-#: 1: the word counts, 0: it may differ.
-MASKS = ("11111111", "1101100111011", "111010010110111", "10110111000011011")
+#: 1: the word counts, 0: it may differ.  One of these fits wherever up to a fifth of the words differ, in
+#: stretches of 13 words or more and in whole items of eight or more.
+MASKS = ("1111011", "110010111", "1110100011", "1011111", "11101101", "1101000111")
 MIN_WORDS = 13
 MIN_AGREEMENT = 0.8
 #: Words kept on both sides of a hit for the comparison.
@@ -79,13 +81,15 @@ def _regions(texts: DataFrame, id_column: str, masks: tuple[str, ...], table: np
                         "text").mapInArrow(run, _REGION)
 
 
-def _best_stretch(agree: np.ndarray, min_agreement: float) -> tuple[int, int]:
-    """Bounds of the stretch with the highest score: agreement is worth what keeps the wanted share at zero."""
-    score = np.concatenate(([0.0], np.cumsum(np.where(agree, 1 - min_agreement, -min_agreement))))
-    gain = score - np.minimum.accumulate(score)
-    end = int(len(gain) - 1 - np.argmax(gain[::-1]))
-    start = int(np.flatnonzero(score[:end + 1] == score[:end + 1].min())[0])
-    return start, end
+def _best_stretch(agree: np.ndarray, min_agreement: float, min_words: int) -> tuple[int, int]:
+    """Bounds of the stretch of ``min_words`` or more with the highest score.
+
+    Agreement is worth what keeps the wanted share at zero.
+    """
+    score = np.concatenate(([0.0], np.cumsum(np.where(agree, 1 - min_agreement, -min_agreement)))).round(9)
+    gain = score[min_words:] - np.minimum.accumulate(score[:len(score) - min_words])
+    end = int(len(score) - 1 - np.argmax(gain[::-1]))
+    return int(np.argmin(score[:end - min_words + 1])), end
 
 
 def _aligned(min_words: int, min_agreement: float):
@@ -97,9 +101,12 @@ def _aligned(min_words: int, min_agreement: float):
                 shift = r["first"] - r["diagonal"] - r["item_first"]  # from a kept document word to the item's word beside it
                 a, b = max(0, -shift), min(len(doc), len(item) - shift)
                 agree = doc[a:b] == item[a + shift:b + shift]
-                start, end = _best_stretch(agree, min_agreement)
+                needed = min(min_words, len(item))
+                if len(agree) < needed:
+                    continue
+                start, end = _best_stretch(agree, min_agreement, needed)
                 same = int(agree[start:end].sum())
-                if end - start >= min(min_words, len(item)) and same >= min_agreement * (end - start):
+                if same >= min_agreement * (end - start) - 1e-9:
                     rows.append({"doc_key": r["doc_key"], "doc_id": r["doc_id"], "item_id": r["item_id"],
                                  "doc_start": r["first"] + a + start, "item_start": r["item_first"] + a + shift + start,
                                  "n_words": end - start, "n_equal": same})

@@ -98,6 +98,21 @@ def test_repeated_and_changed_lines_go(spark):
     assert out == {**dict(rows), 2: "\n".join([lines[3], "short line", lines[4]]), 3: lines[5], 7: "", 4: ""}
 
 
+def test_passages_with_replaced_words_equal_all_stretches(spark):
+    rng = random.Random(4)
+    items, rows, want = [], [], set()
+    for i in range(600):
+        n = rng.randrange(8, 40)
+        same = [rng.random() > rng.choice((0.1, 0.2, 0.3)) for _ in range(n)] if i else [k not in (2, 11) for k in range(15)]
+        items.append((i, " ".join(f"w{i}x{k}" for k in range(len(same)))))
+        rows.append((i, " ".join(f"w{i}x{k}" if x else "other" for k, x in enumerate(same))))
+        if any(5 * sum(same[a:b]) >= 4 * (b - a) for b in range(min(13, len(same)), len(same) + 1) for a in range(max(1, b - 12))):
+            want.add(i)
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"))
+    assert 0 in want and {r.doc_id for r in found.collect()} == want
+
+
 def _word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
