@@ -1,8 +1,9 @@
 """Quality rules: counts of a text's faults and its divergence from real language.
 
-A document's shares of character classes and of common words are compared
-with those of four languages by Jensen-Shannon distance (0: equal, 1: nothing
-in common).  Short texts are too noisy for that, so each comparison needs a
+A document's shares of character classes, and the shares of the common words
+among each other, are compared with those of four languages by Jensen-Shannon
+distance (0: equal, 1: nothing in common).  A text without any common word of
+these languages has nothing in common with them.  Short texts are too noisy for that, so each comparison needs a
 minimum length.  All of it runs as column expressions, one row at a time.
 """
 
@@ -33,7 +34,7 @@ COMMON_WORDS = {
     "es": {"de": 62, "la": 40, "que": 30, "el": 28, "en": 27, "los": 16, "se": 12, "del": 12, "un": 10, "por": 9},
 }
 MAX_CHARACTER_DISTANCE = 0.2
-MAX_WORD_DISTANCE = 0.5
+MAX_WORD_DISTANCE = 0.7
 MIN_CHARACTERS = 200
 MIN_COMPARED_WORDS = 100
 _BINS = sorted({w for table in COMMON_WORDS.values() for w in table})
@@ -114,10 +115,10 @@ def quality_report(docs: DataFrame) -> DataFrame:
     n = F.col("measures.n_words")
     known = F.aggregate("classes", F.lit(0.0), lambda a, c: a + c)
     shares = F.concat("classes", F.array(F.greatest(F.col("measures.word_chars") - known, F.lit(0.0))))
-    counts = F.concat("measures.common", F.array(n - F.aggregate("measures.common", F.lit(0.0), lambda a, c: a + c)))
     by_character = F.least(*[js_distance(shares, list(q)) for q in CHARACTER_SHARES.values()])
-    by_word = F.least(*[js_distance(counts, [float(t.get(b, 0)) for b in _BINS] + [1000.0 - sum(t.values())])
-                        for t in COMMON_WORDS.values()])
+    none_common = F.forall("measures.common", lambda c: c == 0)
+    by_word = F.when(n > 0, F.when(none_common, 1.0).otherwise(F.least(*[
+        js_distance(F.col("measures.common"), [float(t.get(b, 0)) for b in _BINS]) for t in COMMON_WORDS.values()])))
     failed = (n < MIN_WORDS) | (100 * F.col("measures.n_repeat_words") > MAX_REPEATED_PERCENT * n)
     strange = ((F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)) \
         | ((F.col("n_words") >= MIN_COMPARED_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE))

@@ -206,6 +206,18 @@ def test_token_counts_of_odd_texts(docs, texts):
     assert got == want
 
 
+def test_word_salad_is_rejected(spark):
+    rng = random.Random(6)
+    # Prose and word salad made up for the test; common words come as often as in real text.
+    other = ["".join(rng.choice("aeionrstlmdk") for _ in range(rng.randrange(4, 10))) for _ in range(3000)]
+    rows = [(0, " ".join(rng.choice(other) for _ in range(400)))]
+    for i, table in enumerate(quality_rules.COMMON_WORDS.values(), 1):
+        common = rng.choices(list(table), list(table.values()), k=400)
+        rows.append((i, " ".join(w if rng.random() < sum(table.values()) / 1000 else rng.choice(other) for w in common)))
+    kept = {r.doc_id: r.kept for r in quality_rules.quality_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {0: False, 1: True, 2: True, 3: True, 4: True}
+
+
 def test_licences_in_lines_and_paragraphs(spark):
     rows = [(1, "Some text\nReleased under the MIT license\nmore"), (2, "x\n\nRedistribution and use in source and binary forms,\nwith or without "
             "modification, are permitted provided\nthat the following conditions are met\n\ny"), (3, None), (4, ""), (5, "the license of the river")]
