@@ -16,21 +16,36 @@ from skylag.llm.text_tables import read_text_table
 
 MIN_DICE = 0.7
 
-#: Licence and a statement by which texts are put under it.
+_GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+               "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+
+#: Licence and a statement by which texts are put under it: a sentence, or a whole paragraph of the licence or its header.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                   "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
+                   "See the License for the specific language governing permissions and limitations under the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+            "permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
+    *[(f"{short}-{version}.0", _GNU_HEADER.format(name, version)) for short, name, version in (
+        ("GPL", "General Public License", 2), ("GPL", "General Public License", 3),
+        ("LGPL", "Lesser General Public License", 3), ("AGPL", "Affero General Public License", 3))],
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    ("BSD-3-Clause", "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -40,8 +55,12 @@ TEMPLATES = [
 
 
 def _pairs(text: Column) -> Column:
-    """Distinct pairs of neighbouring words; A-Z in lower case, all but letters and digits ignored."""
-    clean = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Distinct pairs of neighbouring words; A-Z in lower case, all but letters and digits ignored.
+
+    Year and holder of a copyright before "all rights reserved" differ from text to text and are left out.
+    """
+    clean = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), "©", " copyright "), r"[^\p{L}\p{N}]+", " "))
+    clean = F.regexp_replace(clean, r"^(?:copyright|c) (?:\S+ ){0,20}?(?=all rights reserved)", "")
     return bind(F.split(clean, " "), lambda ws: F.when(F.size(ws) > 1, F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size(ws) - 2), lambda i: F.concat_ws(" ", F.get(ws, i), F.get(ws, i + 1)))))
         .otherwise(F.array().cast("array<string>")))

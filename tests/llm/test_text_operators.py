@@ -225,6 +225,33 @@ def test_licences_in_lines_and_paragraphs(spark):
     assert got == {(1, "line", 1, "MIT"), (2, "paragraph", 1, "BSD-3-Clause")}
 
 
+def test_standard_licence_paragraphs_are_found(spark):
+    gnu = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version %d of the License, or
+(at your option) any later version."""
+    wanted = [("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""), ("GPL-3.0", gnu % 3), ("GPL-2.0", gnu % 2), ("MPL-2.0", """
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""), ("Apache-2.0", """
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""), ("proprietary", "Copyright (c) 2020 Name. All rights reserved."),
+              ("proprietary", "© 2019-2021 The Long Name Company, Inc. All rights reserved.")]
+    # With line breaks as in the licences, and as one line.
+    rows = [(i, text) for i, (_, x) in enumerate(wanted) for text in (f"Title\n\n{x}\n\nend", x.replace("\n", " "))]
+    found = license_scan.license_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(wanted)}
+    # The first lines of some paragraphs are statements themselves.
+    whole = {(r.doc_id, r.statement.strip()) for r in found}
+    assert whole >= {(i, text.strip()) for i, (_, x) in enumerate(wanted) for text in (x, x.replace("\n", " "))}
+
+
 def test_block_index_finds_the_nearest_examples(spark):
     rng = random.Random(2)
     # Labels and insults made up for the test.
