@@ -18,6 +18,8 @@ Two plans compute the same numbers:
   ``max(w)`` rows of the chunk before it as read-only context.  The final
   window runs per (group, chunk), so no task ever holds more than
   ``chunk_rows + max(w)`` rows, however skewed the groups are.
+
+Both take a trailing sum as the difference of two running sums.
 """
 
 from __future__ import annotations
@@ -69,9 +71,20 @@ def history_order() -> list[Column]:
             F.col("flight_id").asc()]
 
 
-def _trailing_expr(v: str, window: int, min_count: int, spec: Window) -> Column:
-    frame = spec.rowsBetween(-window, -1)
-    return F.when(F.count(v).over(frame) >= min_count, F.avg(v).over(frame))
+def _with_trailing(df: DataFrame, pairs: Sequence[tuple[Trailing, str]], spec: Window) -> DataFrame:
+    """Add each trailing mean as a difference of running totals, so its cost does not grow with the window.
+
+    Both steps use one partitioning and order, so the rows are sorted once.
+    """
+    before = spec.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {f"{kind}{v}": F.coalesce(f(v).over(before), F.lit(0)) for v in {v for _, v in pairs} for kind, f in (("__n", F.count), ("__s", F.sum))}
+    summed = df.withColumns(totals)
+
+    def within(total: str, window: int) -> Column:
+        return F.col(total) - F.coalesce(F.lag(total, window).over(spec), F.lit(0))
+
+    means = {f.out: F.when(within(f"__n{v}", f.window) >= f.min_count, within(f"__s{v}", f.window) / within(f"__n{v}", f.window)) for f, v in pairs}
+    return summed.withColumns(means).drop(*totals)
 
 
 def _value_columns(features: Sequence[Trailing]) -> tuple[dict[str, Column], list[tuple[Trailing, str]]]:
@@ -101,8 +114,7 @@ def trailing_means(df: DataFrame, keys: Sequence[str], features: Sequence[Traili
     base = df.withColumns(values).withColumn("__g", F.struct(*[F.col(k) for k in keys]))
     if method == "plain":
         spec = Window.partitionBy("__g").orderBy(*order)
-        out = base.withColumns({f.out: _trailing_expr(v, f.window, f.min_count, spec) for f, v in pairs})
-        return out.drop("__g", *values)
+        return _with_trailing(base, pairs, spec).drop("__g", *values)
     if method != "chunked":
         raise ValueError(f"unknown method {method!r}")
     max_w = max(f.window for f in features)
@@ -127,8 +139,7 @@ def trailing_means(df: DataFrame, keys: Sequence[str], features: Sequence[Traili
     stacked = (positioned.withColumn("__ctx", F.explode(copies))
                          .withColumn("__chunk", F.col("__chunk") + F.col("__ctx").cast("long")))
     spec = Window.partitionBy("__g", "__chunk").orderBy("__pos")
-    out = stacked.withColumns({f.out: _trailing_expr(v, f.window, f.min_count, spec) for f, v in pairs})
-    out = out.filter(~F.col("__ctx"))
+    out = _with_trailing(stacked, pairs, spec).filter(~F.col("__ctx"))
     return out.drop("__g", "__r", "__before", "__pos", "__chunk", "__ctx", *values)
 
 
