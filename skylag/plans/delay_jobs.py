@@ -18,30 +18,34 @@ fresh run folder and returns its per-flight result read back from storage.
 from __future__ import annotations
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import columns as C
+from skylag.operators import boosting as B
 from skylag.operators import calibration as cal
 from skylag.operators import cleaning, enrich
 from skylag.operators import encoding as E
 from skylag.operators import evaluation as ev
 from skylag.operators import history as H
 from skylag.operators import models as M
+from skylag.operators import ordered_rates as O
 from skylag.operators import sampling as S
 from skylag.plans import base, history_reports, training_reports
 from skylag.plans.score_reports import mode_metrics
 from skylag.session import new_run_dir, store
 from skylag.sources.tables import read_table
 
-# Rounds of boosting the registered reports run; the presets allow up to
-# 2000 (history) and 1200 (schedule), and patience-based stopping applies
-# within whatever budget is given.
-REPORT_ROUNDS = 40
+# The registered reports stop boosting after this many rounds without a gain in
+# validation AUC; the presets wait for 200 (history) and 50 (schedule).
+REPORT_PATIENCE = 25
+REPORT_HISTORY = replace(B.HISTORY_BOOST, patience=REPORT_PATIENCE)
+REPORT_SCHEDULE = replace(B.SCHEDULE_BOOST, patience=REPORT_PATIENCE)
 
 LINEAR_NUMERIC = ["YEAR", "MONTH", "DAY", "DAY_OF_WEEK", "FLIGHT_NUMBER", "DISTANCE", "SCHEDULED_TIME",
                   "SCHEDULED_DEPARTURE", "SCHEDULED_ARRIVAL", "sched_dep_hour", "sched_dep_minute",
@@ -169,74 +173,76 @@ def encoded_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # --- boosted helpers ---------------------------------------------------------
 
-#: Categoricals with many values; trees get their out-of-fold delay rates instead.
-WIDE_CATEGORICAL = {"ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "TAIL_NUMBER", "ROUTE"}
-#: Tree fits draw rows per partition, so the partitioning is part of the model's definition.
-FIT_PARTITIONS = 8
+#: Categories with too many levels for tree splits; trees get their ordered delay rates instead.
+WIDE_CATEGORICAL = {"ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "ORIGIN_STATE", "DEST_STATE", "TAIL_NUMBER", "ROUTE"}
+#: Pairs of categories that have delay rates of their own.
+CATEGORY_PAIRS = [("AIRLINE", "ORIGIN_AIRPORT"), ("AIRLINE", "DESTINATION_AIRPORT")]
+_RATE = "__rate"
 
 
 @dataclass
-class BoostedRun:
-    fit: M.BoostedFit
-    numeric: list[str]
-    indexed: list[str]
-    encoded: list[str]
-    scored: DataFrame
-
-
-def fit_boosted(train: DataFrame, others: DataFrame, numeric: list[str], cats: list[str], fill: float,
-                settings: M.BoostSettings, rounds: int, validation_filter, prior: float) -> BoostedRun:
-    """Encode wide categoricals out of fold, fit trees, pick the best round on
-    the validation rows of ``others``, and score all of ``others``."""
-    # Stored once: the encodings, the fit and the saved lookups all read it.
+class BoostedFit:
+    """Fitted trees with all that scoring new flights needs."""
+
+    inputs: PipelineModel
+    trees: B.BoostedTrees
+    counts: DataFrame
+    keys: dict[str, list[str]]
+
+    def score(self, flights: DataFrame) -> DataFrame:
+        """``flights`` with ``score``; categories not seen in training get the overall delay rate."""
+        rated = flights.join(O.apply_rates(flights, self.counts, self.keys), "flight_id")
+        return self.trees.score(self.inputs.transform(rated))
+
+    def importance(self) -> list[tuple[str, float]]:
+        """Each input feature with its importance in the kept trees."""
+        names = [re.sub(f"({_RATE}|__idx)$", "", c) for c in self.inputs.stages[-1].getInputCols()]
+        found = self.trees.trees.featureImportances.toArray()
+        return [(name, float(found[i]) if i < len(found) else 0.0) for i, name in enumerate(names)]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.inputs.write().save(f"{path}/inputs")
+        self.trees.save(spark, path)
+        self.counts.write.parquet(f"{path}/category_counts")
+        _write_json(spark, self.keys, f"{path}/category_keys")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedFit:
+        return cls(PipelineModel.load(f"{path}/inputs"), B.BoostedTrees.load(spark, path), spark.read.parquet(f"{path}/category_counts"),
+                   json.loads(spark.read.text(f"{path}/category_keys").first()[0]))
+
+
+def fit_boosted(train: DataFrame, validation: DataFrame, numeric: list[str], cats: list[str], fill: float, settings: B.BoostSettings) -> BoostedFit:
+    """Encode wide categories by ordered rates and boost until the AUC on ``validation`` stops rising."""
     train = store(train, "training_rows")
-    indexed, wide = [c for c in cats if c not in WIDE_CATEGORICAL], [c for c in cats if c in WIDE_CATEGORICAL]
-    encodings = {}
-    tr, ot = train, others
-    for c in wide:
-        tr, ot, lookup = M.out_of_fold_encoding(tr, ot, c, f"{c}__te", prior)
-        encodings[c] = lookup
-    num = list(numeric) + [f"{c}__te" for c in wide]
-    # MLlib walks its input once per tree and per level; stored rows keep it
-    # from re-running the encoding joins each time.
-    tr = store(tr, "encoded_training_rows").repartition(FIT_PARTITIONS, "flight_id").sortWithinPartitions("flight_id")
-    ot = store(ot, "encoded_other_rows")
-    model = M.boosted_pipeline(num, indexed, fill, M.gbt(settings, rounds)).fit(tr)
-    best, auc = M.best_round_by_auc(model, ot.filter(validation_filter), patience=settings.patience)
-    fit = M.BoostedFit(model, best, auc, encodings, prior)
-    scored = M.staged_scores(model, ot, best, keep=[c for c in ("flight_id", "split", "delayed") if c in ot.columns])
-    return BoostedRun(fit, num, indexed, wide, scored)
-
-
-def score_boosted(fit: M.BoostedFit, df: DataFrame, keep=("flight_id",)) -> DataFrame:
-    """Score rows with a saved boosted fit: encodings, then the best-round trees."""
-    out = df
-    for c, lookup in fit.encodings.items():
-        out = out.join(lookup, c, "left").withColumn(f"{c}__te", F.coalesce(F.col(f"{c}__te"), F.lit(fit.prior)))
-    return M.staged_scores(fit.model, out, fit.best_round, keep=list(keep))
+    keys = {c + _RATE: [c] for c in cats if c in WIDE_CATEGORICAL}
+    keys |= {"+".join(pair) + _RATE: list(pair) for pair in CATEGORY_PAIRS if set(pair) <= set(cats)}
+    counts = store(O.final_counts(train, keys), "category_counts")
+    rated = store(train.join(O.training_rates(train, keys), "flight_id"), "encoded_training_rows")
+    inputs = M.tree_inputs([*numeric, *keys], [c for c in cats if c not in WIDE_CATEGORICAL], fill).fit(rated)
+    judged = inputs.transform(validation.join(O.apply_rates(validation, counts, keys), "flight_id"))
+    return BoostedFit(inputs, B.boost(inputs.transform(rated), judged, settings), counts, keys)
 
 
 # --- boosted (schedule only) -------------------------------------------------
 
 def boosted_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      rounds: int = REPORT_ROUNDS, sample_rows: int = training_reports.SAMPLE_ROWS) -> DataFrame:
+                      settings: B.BoostSettings = REPORT_SCHEDULE, sample_rows: int = training_reports.SAMPLE_ROWS) -> DataFrame:
+    """Boosted trees on schedule features, stopped by the test AUC, with the F1 threshold of the test flights."""
     path = out_dir or new_run_dir(spark, "boosted_delay_job")
     df = cleaning.sanitize_categoricals(schedule_base(spark, tables_dir), BOOSTED_CATEGORICAL)
     split = store(M.with_label(S.stratified_split(df, "delayed", 0.2, 42)), "split_flights")
     train = S.stratified_sample(split.filter(F.col("split") == "train"), sample_rows)
     train = S.positive_weight_column(train, "delayed", 1.0)
     test = split.filter(F.col("split") == "test")
-    prior = E.label_prior(train)
-    settings = M.SCHEDULE_BOOST
     # Trees split a below-range sentinel away from real values, so missing
     # numbers get -1 rather than an imputed value.
-    run = fit_boosted(train, test, LINEAR_NUMERIC, BOOSTED_CATEGORICAL, -1.0, settings,
-                      min(rounds, settings.max_rounds), F.lit(True), prior)
-    M.save_boosted(spark, run.fit, f"{path}/model")
-    scores = run.scored.select("flight_id", "delayed", "score")
+    fit = fit_boosted(train, test, LINEAR_NUMERIC, BOOSTED_CATEGORICAL, -1.0, settings)
+    fit.save(spark, f"{path}/model")
+    scores = store(fit.score(test).select("flight_id", "delayed", "score"), "scored_flights")
     chosen = ev.best_f1_threshold(ev.threshold_sweep(scores, "delayed", "score")).first()
     threshold = float(chosen["threshold"])
-    _write_json(spark, {"threshold": threshold, "best_round": run.fit.best_round}, f"{path}/threshold")
+    _write_json(spark, {"threshold": threshold, "best_round": fit.trees.best_round}, f"{path}/threshold")
     _write_metrics(scores, path, threshold)
     out = scores.select("flight_id", "delayed", "score", F.lit(threshold).alias("threshold"),
                         C.at_threshold("score", threshold).alias("predicted"))
@@ -249,7 +255,7 @@ def boosted_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 @dataclass
 class HistoryRun:
     path: str
-    fit: M.BoostedFit
+    fit: BoostedFit
     scored: DataFrame
     pi_source: float
     pi_target: float
@@ -261,33 +267,33 @@ def history_numeric(operational: bool) -> list[str]:
     return HISTORY_NUMERIC + (history_reports.OPERATIONAL_COLUMNS if operational else [])
 
 
-def run_history_model(spark: SparkSession, feats: DataFrame, operational: bool, path: str,
-                      rounds: int = REPORT_ROUNDS, month_cap: int = training_reports.MONTH_CAP) -> HistoryRun:
-    """Fit, pick the best round on validation, calibrate and score validation and test."""
-    feats = M.with_label(feats)
-    train_all = feats.filter(F.col("split") == "train")
+def fit_history_model(feats: DataFrame, operational: bool, settings: B.BoostSettings,
+                      month_cap: int = training_reports.MONTH_CAP) -> tuple[BoostedFit, float]:
+    """The fitted trees of the history jobs and the training delay rate."""
     prior = history_reports.training_prior(feats)
-    numeric = history_numeric(operational)
-    train = S.period_capped_sample(train_all, "MONTH", month_cap)
-    train = S.positive_weight_column(train, "delayed", 0.85)
+    train = S.period_capped_sample(M.with_label(feats).filter(F.col("split") == "train"), "MONTH", month_cap)
+    validation = M.with_label(feats).filter(F.col("split") == "validation")
+    return fit_boosted(S.positive_weight_column(train, "delayed", 0.85), validation, history_numeric(operational), HISTORY_CATEGORICAL, prior, settings), prior
+
+
+def run_history_model(spark: SparkSession, feats: DataFrame, operational: bool, path: str, settings: B.BoostSettings = REPORT_HISTORY) -> HistoryRun:
+    """Fit, calibrate on validation and score validation and test."""
+    fit, prior = fit_history_model(feats, operational, settings)
+    fit.save(spark, f"{path}/model")
     others = feats.filter(F.col("split").isin("validation", "test"))
-    settings = M.HISTORY_BOOST
-    run = fit_boosted(train, others, numeric, HISTORY_CATEGORICAL, prior, settings,
-                      min(rounds, settings.max_rounds), F.col("split") == "validation", prior)
-    M.save_boosted(spark, run.fit, f"{path}/model")
-    scored = store(run.scored, "scored_flights")
+    scored = store(fit.score(others).select("flight_id", "split", "delayed", "score"), "scored_flights")
     val = scored.filter(F.col("split") == "validation")
     a, b, _ = cal.platt_fit(val, "delayed", "score")
     pi_target = float(val.agg(F.avg(F.col("delayed").cast("double"))).first()[0])
     out = scored.withColumn("calibrated", C.platt("score", a, b))
     out = out.withColumn("adjusted", C.prior_shift("calibrated", prior, pi_target))
-    return HistoryRun(path, run.fit, out, prior, pi_target, a, b)
+    return HistoryRun(path, fit, out, prior, pi_target, a, b)
 
 
 def _save_settings(spark: SparkSession, run: HistoryRun, mode: str, floor: float | None, threshold: float) -> None:
     _write_json(spark, {"slope": run.a, "intercept": run.b, "prior_source": run.pi_source,
                         "prior_target": run.pi_target, "threshold": threshold, "feature_mode": mode,
-                        "precision_floor": floor, "best_round": run.fit.best_round},
+                        "precision_floor": floor, "best_round": run.fit.trees.best_round},
                 f"{run.path}/settings_{mode}_{'none' if floor is None else floor}")
 
 
@@ -298,10 +304,10 @@ def _chosen_threshold(run: HistoryRun, floor: float = PRECISION_FLOOR):
 
 
 def history_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      rounds: int = REPORT_ROUNDS) -> DataFrame:
+                      settings: B.BoostSettings = REPORT_HISTORY) -> DataFrame:
     path = out_dir or new_run_dir(spark, "history_delay_job")
     feats = store(history_reports.history_features(spark, tables_dir, operational=False), "history_features")
-    run = run_history_model(spark, feats, False, path, rounds)
+    run = run_history_model(spark, feats, False, path, settings)
     _save_settings(spark, run, "off", None, 0.5)
     test = run.scored.filter(F.col("split") == "test")
     mode_metrics(test, 0.5).write.mode("errorifexists").json(f"{path}/metrics_by_mode")
@@ -313,10 +319,10 @@ def history_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def history_operational_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            rounds: int = REPORT_ROUNDS) -> DataFrame:
+                            settings: B.BoostSettings = REPORT_HISTORY) -> DataFrame:
     path = out_dir or new_run_dir(spark, "history_operational_job")
     feats = store(history_reports.history_features(spark, tables_dir, operational=True), "history_features")
-    run = run_history_model(spark, feats, True, path, rounds)
+    run = run_history_model(spark, feats, True, path, settings)
     chosen = _chosen_threshold(run)
     threshold = float(chosen["threshold"])
     _save_settings(spark, run, "on", PRECISION_FLOOR, threshold)
@@ -329,7 +335,7 @@ def history_operational_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def operational_ablation(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         rounds: int = REPORT_ROUNDS) -> DataFrame:
+                         settings: B.BoostSettings = REPORT_HISTORY) -> DataFrame:
     """History model with operational features off and on over one shared
     feature table: AUC, precision, recall and F1 per decision mode."""
     path = out_dir or new_run_dir(spark, "operational_ablation")
@@ -337,7 +343,7 @@ def operational_ablation(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     def one_mode(toggle):
         mode, on = toggle
-        run = run_history_model(spark, feats, on, f"{path}/{mode}", rounds)
+        run = run_history_model(spark, feats, on, f"{path}/{mode}", settings)
         threshold = float(_chosen_threshold(run)["threshold"])
         test = run.scored.filter(F.col("split") == "test")
         n_test = test.count()
@@ -354,39 +360,27 @@ def operational_ablation(spark: SparkSession, tables_dir: str, out_dir: str | No
 # --- model-level reports -----------------------------------------------------
 
 def boosted_fit_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       rounds: int = REPORT_ROUNDS) -> DataFrame:
+                       settings: B.BoostSettings = REPORT_HISTORY) -> DataFrame:
     """Validation and test scores of the history model (toggle off); the model
     and its best round are saved."""
     path = out_dir or new_run_dir(spark, "boosted_fit")
     feats = store(history_reports.history_features(spark, tables_dir, operational=False), "history_features")
-    feats = M.with_label(feats)
-    prior = history_reports.training_prior(feats)
-    train = S.positive_weight_column(
-        S.period_capped_sample(feats.filter(F.col("split") == "train"), "MONTH", training_reports.MONTH_CAP),
-        "delayed", 0.85)
+    fit, _ = fit_history_model(feats, False, settings)
+    fit.save(spark, path)
     others = feats.filter(F.col("split").isin("validation", "test"))
-    settings = M.HISTORY_BOOST
-    run = fit_boosted(train, others, history_numeric(False), HISTORY_CATEGORICAL, prior, settings,
-                      min(rounds, settings.max_rounds), F.col("split") == "validation", prior)
-    M.save_boosted(spark, run.fit, path)
-    run.scored.select("flight_id", "split", "delayed", "score").write.mode("errorifexists").parquet(f"{path}/scores")
+    fit.score(others).select("flight_id", "split", "delayed", "score").write.mode("errorifexists").parquet(f"{path}/scores")
     return spark.read.parquet(f"{path}/scores")
 
 
-def _latest_boosted_fit(spark: SparkSession, tables_dir: str) -> tuple[str, M.BoostedFit]:
+def _latest_boosted_fit(spark: SparkSession, tables_dir: str) -> BoostedFit:
     path = new_run_dir(spark, "boosted_fit")
     boosted_fit_scores(spark, tables_dir, out_dir=path)
-    return path, M.load_boosted(spark, path)
+    return BoostedFit.load(spark, path)
 
 
 def boosted_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each input feature of the boosted history model, ranked."""
-    _, fit = _latest_boosted_fit(spark, tables_dir)
-    assembler = fit.model.stages[-2]
-    names = [c[:-len("__idx")] if c.endswith("__idx") else c[:-len("__te")] if c.endswith("__te") else c
-             for c in assembler.getInputCols()]
-    imp = fit.model.stages[-1].featureImportances.toArray()
-    rows = [(n, float(imp[i]) if i < len(imp) else 0.0) for i, n in enumerate(names)]
+    rows = _latest_boosted_fit(spark, tables_dir).importance()
     df = spark.createDataFrame(rows, "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
@@ -394,10 +388,10 @@ def boosted_feature_importance(spark: SparkSession, tables_dir: str) -> DataFram
 
 def boosted_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the saved boosted history model and score the test months."""
-    _, fit = _latest_boosted_fit(spark, tables_dir)
+    fit = _latest_boosted_fit(spark, tables_dir)
     feats = history_reports.history_features(spark, tables_dir, operational=False)
     test = feats.filter(F.col("MONTH").isin(11, 12))
-    return score_boosted(fit, test)
+    return fit.score(test).select("flight_id", "score")
 
 
 def linear_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,19 +2,23 @@
 
 * the class-balanced logistic fit against a Newton solve of the same
   objective (0.5 |w|^2 plus weighted log losses, intercept unpenalised);
-* per-round boosted scores against MLlib's own probabilities, and the best
-  round against per-round AUCs computed in pandas;
+* boosted scores against the sum of the kept trees, and their AUC against
+  one computed in pandas;
+* ordered category rates against a loop over the rows;
 * a saved and reloaded linear pipeline against the fitted one;
 * held-out accuracy of the delay jobs on the given tables.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier
 
+from skylag.operators import boosting as B
 from skylag.operators import models as M
+from skylag.operators import ordered_rates as O
 from skylag.plans import delay_jobs as D
 
 NUMERIC = ["x1", "x2"]
@@ -75,24 +79,6 @@ def test_balanced_logistic_matches_newton(spark):
         assert abs(coef - want) <= 1e-4 * max(1.0, abs(want))
 
 
-def _small_forest(spark, rounds: int = 6):
-    pdf = _rows(600, seed=7)
-    sdf, _ = _weighted(spark, pdf)
-    est = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds,
-                        maxDepth=3, stepSize=0.3, seed=1)
-    model = M.boosted_pipeline(NUMERIC, CATEGORICAL, -1.0, est).fit(sdf)
-    return sdf, model
-
-
-def test_staged_scores_match_forest_probability(spark):
-    sdf, model = _small_forest(spark)
-    mine = M.staged_scores(model, sdf).toPandas().set_index("flight_id")["score"]
-    theirs = M.positive_score(model.transform(sdf)).select("flight_id", "score").toPandas()
-    theirs = theirs.set_index("flight_id")["score"]
-    assert len(mine) == len(theirs) == sdf.count()
-    assert np.allclose(mine.sort_index().to_numpy(), theirs.sort_index().to_numpy(), atol=1e-12)
-
-
 def _pandas_auc(y: np.ndarray, s: np.ndarray) -> float:
     ranks = pd.Series(s).rank(method="average").to_numpy()
     pos = y == 1
@@ -100,17 +86,63 @@ def _pandas_auc(y: np.ndarray, s: np.ndarray) -> float:
     return (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
-def test_best_round_matches_brute_force(spark):
-    sdf, model = _small_forest(spark)
-    rounds = len(model.stages[-1].trees)
-    aucs = []
-    for k in range(1, rounds + 1):
-        pdf = M.staged_scores(model, sdf, k, keep=("flight_id", "delayed")).toPandas()
-        aucs.append(_pandas_auc(pdf["delayed"].to_numpy(), pdf["score"].to_numpy()))
-    best, auc = M.best_round_by_auc(model, sdf, patience=rounds)
-    want = int(np.argmax(aucs)) + 1
-    assert best == want
-    assert abs(auc - aucs[want - 1]) < 1e-9
+def _boosted(spark, settings: B.BoostSettings, seed: int = 7):
+    sdf, pdf = _weighted(spark, _rows(600, seed))
+    ready = M.tree_inputs(NUMERIC, CATEGORICAL, -1.0).fit(sdf).transform(sdf)
+    return ready, pdf, B.boost(ready, ready, settings)
+
+
+SMALL = B.BoostSettings(12, 0.3, 3, 5, 32, 0.8, "all", 12)
+
+
+def test_boosting_keeps_the_best_round(spark, scratch):
+    """Scores are the sum of the kept trees, have the reported AUC and survive saving; no other round is better."""
+    ready, _, whole = _boosted(spark, SMALL)
+    assert whole.rounds_fitted == 12
+    rows = whole.score(ready).toPandas()
+    assert abs(_pandas_auc(rows["delayed"].to_numpy(), rows["score"].to_numpy()) - whole.validation_auc) < 1e-9
+    shorter = B.boost(ready, ready, replace(SMALL, max_rounds=whole.best_round))
+    assert (shorter.best_round, shorter.validation_auc) == (whole.best_round, whole.validation_auc)
+    margin = np.full(len(rows), whole.start)
+    for tree in whole.trees.trees:
+        margin += 0.3 * tree.setPredictionCol("step").transform(ready).toPandas()["step"].to_numpy()
+    assert np.allclose(np.log(rows["score"] / (1 - rows["score"])), margin)
+    whole.save(spark, f"{scratch}/boosted")
+    again = B.BoostedTrees.load(spark, f"{scratch}/boosted").score(ready).toPandas()
+    assert (again["score"] == rows["score"]).all()
+
+
+def test_boosting_stops_without_gain(spark):
+    """A label that no feature explains soon brings no further gain on other rows."""
+    pdf = _rows(600).assign(delayed=np.arange(601)[:600] % 2)
+    sdf, _ = _weighted(spark, pdf)
+    ready = M.tree_inputs(NUMERIC, CATEGORICAL, -1.0).fit(sdf).transform(sdf)
+    trees = B.boost(ready.filter("flight_id % 4 < 2"), ready.filter("flight_id % 4 >= 2"), replace(SMALL, max_rounds=500, patience=5))
+    assert trees.rounds_fitted < 100 and trees.rounds_fitted - trees.best_round >= 5
+
+
+def test_ordered_rates_equal_running_counts(spark):
+    """Rates equal a loop over the rows in their order, and no row's own label enters its rates."""
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"flight_id": rng.permutation(500), "a": rng.choice(["x", "x", "x", "y", None, "nan"], 500),
+                        "b": rng.choice(["p", "q"], 500), "delayed": rng.integers(0, 2, 500)})
+    keys = {"a_rate": ["a"], "ab_rate": ["a", "b"]}
+    got = O.training_rates(spark.createDataFrame(pdf), keys, stretch_rows=64).toPandas().set_index("flight_id")
+    rows = pdf.assign(a=pdf["a"].where(pdf["a"].isin(["x", "y"]), "MISSING")).set_index("flight_id").join(got).sort_values("position")
+    assert rows["position"].tolist() == list(range(1, 501))
+    for name, parts in keys.items():
+        seen: dict = {}
+        before = [0, 0]
+        for row in rows.to_dict("records"):
+            key = tuple(row[c] for c in parts)
+            n, p = seen.get(key, (0, 0))
+            assert abs(row[name] - (p + 50 * (before[1] / before[0] if before[0] else 0.5)) / (n + 50)) < 1e-12
+            seen[key] = (n + 1, p + row["delayed"])
+            before = [before[0] + 1, before[1] + row["delayed"]]
+    one = int(pdf["flight_id"][0])
+    flipped = pdf.assign(delayed=pdf["delayed"].where(pdf["flight_id"] != one, 1 - pdf["delayed"]))
+    other = O.training_rates(spark.createDataFrame(flipped), keys, stretch_rows=64).toPandas().set_index("flight_id")
+    assert (other.loc[one] == got.loc[one]).all() and not other.equals(got)
 
 
 def test_linear_model_roundtrip_is_exact(spark, small_dir):
@@ -120,16 +152,15 @@ def test_linear_model_roundtrip_is_exact(spark, small_dir):
     assert (df["score_saved"] == df["score_loaded"]).all()
 
 
-def test_boosted_job_beats_chance_on_held_out_flights(spark, medium_dir):
-    scores = D.boosted_delay_job(spark, medium_dir, rounds=10).toPandas()
+def test_boosted_job_ranks_held_out_flights(spark, medium_dir):
+    scores = D.boosted_delay_job(spark, medium_dir, settings=replace(D.REPORT_SCHEDULE, patience=10)).toPandas()
     assert scores["flight_id"].is_unique
     assert set(scores["predicted"].unique()) <= {0, 1}
-    assert _pandas_auc(scores["delayed"].to_numpy(), scores["score"].to_numpy()) > 0.54
+    assert _pandas_auc(scores["delayed"].to_numpy(), scores["score"].to_numpy()) >= 0.55
 
 
-def test_history_job_beats_chance_on_test_months(spark, medium_dir):
-    scores = D.history_delay_job(spark, medium_dir, rounds=10).toPandas()
+def test_history_job_ranks_test_months(spark, medium_dir):
+    scores = D.history_delay_job(spark, medium_dir, settings=replace(D.REPORT_HISTORY, patience=10)).toPandas()
     assert scores["flight_id"].is_unique
-    auc = _pandas_auc(scores["delayed"].to_numpy(), scores["calibrated"].to_numpy())
-    assert auc > 0.54
+    assert _pandas_auc(scores["delayed"].to_numpy(), scores["calibrated"].to_numpy()) >= 0.58
     assert scores["adjusted"].between(0.0, 1.0).all()
