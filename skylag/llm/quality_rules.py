@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm.native_text import BLANK_CLASS, bind, words
-from skylag.llm.text_tables import free_name, read_text_table
+from skylag.llm.text_tables import read_text_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -111,29 +111,42 @@ def quality_report(docs: DataFrame) -> DataFrame:
     over half of them in repeated windows), ``kept``, and the two distances.
     Null, empty and blank texts have no words and fail.
     """
-    measured = docs.select("doc_id", *[c.alias(n) for n, c in quality_columns(F.col("text")).items()])
-    n = F.col("measures.n_words")
-    known = F.aggregate("classes", F.lit(0.0), lambda a, c: a + c)
-    shares = F.concat("classes", F.array(F.greatest(F.col("measures.word_chars") - known, F.lit(0.0))))
-    by_character = F.least(*[js_distance(shares, list(q)) for q in CHARACTER_SHARES.values()])
-    none_common = F.forall("measures.common", lambda c: c == 0)
-    by_word = F.when(n > 0, F.when(none_common, 1.0).otherwise(F.least(*[
-        js_distance(F.col("measures.common"), [float(t.get(b, 0)) for b in _BINS]) for t in COMMON_WORDS.values()])))
-    failed = (n < MIN_WORDS) | (100 * F.col("measures.n_repeat_words") > MAX_REPEATED_PERCENT * n)
-    strange = ((F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)) \
-        | ((F.col("n_words") >= MIN_COMPARED_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE))
-    return (measured.select("doc_id", n.alias("n_words"), "measures.word_chars", "n_symbols", "n_dup_lines",
-                            "measures.n_repeat_words", failed.alias("base_failed"),
-                            by_character.alias("character_distance"), by_word.alias("word_distance"))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).alias("kept"), "character_distance", "word_distance"))
+    return docs.select("doc_id", _verdict(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def _verdict(text: Column) -> Column:
+    """All columns of the report as one struct.
+
+    Every step is bound to a name, so a filter on one field computes the
+    measures once.
+    """
+    def distances(m: Column) -> Column:
+        known = F.aggregate(m.classes, F.lit(0.0), lambda a, c: a + c)
+        shares = F.concat(m.classes, F.array(F.greatest(m.measures.word_chars - known, F.lit(0.0))))
+        common = m.measures.common
+        by_word = F.when(F.forall(common, lambda c: c == 0), 1.0).otherwise(F.least(*[
+            js_distance(common, [float(t.get(b, 0)) for b in _BINS]) for t in COMMON_WORDS.values()]))
+        return F.struct(
+            m.measures.n_words.alias("n_words"), m.measures.word_chars.alias("word_chars"), m.n_symbols.alias("n_symbols"),
+            m.n_dup_lines.alias("n_dup_lines"), m.measures.n_repeat_words.alias("n_repeat_words"),
+            bind(shares, lambda x: F.least(*[js_distance(x, list(q)) for q in CHARACTER_SHARES.values()])).alias("character_distance"),
+            F.when(m.measures.n_words > 0, by_word).alias("word_distance"))
+
+    def decision(d: Column) -> Column:
+        failed = (d.n_words < MIN_WORDS) | (100 * d.n_repeat_words > MAX_REPEATED_PERCENT * d.n_words)
+        strange = ((d.word_chars >= MIN_CHARACTERS) & (d.character_distance > MAX_CHARACTER_DISTANCE)) \
+            | ((d.n_words >= MIN_COMPARED_WORDS) & (d.word_distance > MAX_WORD_DISTANCE))
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+        return F.struct(*[d[n].alias(n) for n in names], failed.alias("base_failed"), (~failed & ~F.coalesce(strange, F.lit(False))).alias("kept"),
+                        d.character_distance.alias("character_distance"), d.word_distance.alias("word_distance"))
+
+    measures = F.struct(*[c.alias(n) for n, c in quality_columns(text).items()])
+    return bind(bind(measures, distances), decision)
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text passes all rules, with all their columns."""
-    copy = free_name(docs, "doc")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
-    return quality_report(rows).where("kept").select(F.col("doc_id").alias(copy)).select(f"{copy}.*")
+    return docs.where(_verdict(F.col("text")).kept)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
