@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import columns as C
-from skylag.operators import cleaning, enrich
+from skylag.operators import cleaning, drift, enrich
 from skylag.operators import history as H
 from skylag.plans import base
 from skylag.session import new_run_dir
@@ -355,3 +355,11 @@ def aircraft_delay_propagation(spark: SparkSession, tables_dir: str) -> DataFram
         "flight_id", "TAIL_NUMBER", F.col("DEPARTURE_DELAY").alias("departure_delay"), F.col("p.flight_id").alias("previous_flight_id"),
         F.col("p.DEPARTURE_DELAY").alias("previous_departure_delay"),
         F.when(F.col("p.DESTINATION_AIRPORT") == F.col("ORIGIN_AIRPORT"), F.col("dep") - arrived).cast("double").alias("turnaround_minutes"))
+
+
+DRIFT_NUMERIC = ["DISTANCE", "SCHEDULED_TIME", "origin_logvol", "dest_logvol"] + BASELINE_COLUMNS
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of each schedule and history feature in months 9-12 from the training months, to tell when to refit."""
+    return drift.feature_drift(history_features(spark, tables_dir, operational=False), HISTORY_CATEGORICALS, DRIFT_NUMERIC)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skylag.functions import columns as C
 from skylag.operators import cleaning, enrich
 from skylag.operators import encoding as E
+from skylag.operators import ordered_rates as O
 from skylag.operators import sampling as S
 from skylag.plans import base
 from skylag.session import new_run_dir, store
@@ -261,3 +262,26 @@ def down_sample(spark: SparkSession, tables_dir: str, n: int = SAMPLE_ROWS) -> D
 def month_capped_sample(spark: SparkSession, tables_dir: str, cap: int = MONTH_CAP) -> DataFrame:
     train = training_rows(base.history_base(spark, tables_dir))
     return S.period_capped_sample(train, "MONTH", cap).select("flight_id", "MONTH", "delayed")
+
+
+# Keys of the ordered delay rates, by output column.
+ORDERED_KEYS = {"te_origin": ["ORIGIN_AIRPORT"], "te_dest": ["DESTINATION_AIRPORT"], "te_route": ["ORIGIN_AIRPORT", "DESTINATION_AIRPORT"],
+                "te_tail": ["TAIL_NUMBER"], "te_airline_origin": ["AIRLINE", "ORIGIN_AIRPORT"], "te_airline_dest": ["AIRLINE", "DESTINATION_AIRPORT"]}
+
+
+def ordered_category_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delay rates by category that never hold the flight's own outcome.
+
+    Training flights (months 1-8) see the training flights before them in a
+    random order, all others see every training flight.  The final counts,
+    which hold the overall delay rate too, are saved for scoring new flights.
+    """
+    rows = store(labelled(spark, tables_dir).select("flight_id", "MONTH", "delayed", *dict.fromkeys(c for keys in ORDERED_KEYS.values() for c in keys)), "labelled_flights")
+    in_training = F.coalesce(F.col("MONTH").isin(TRAIN_MONTHS), F.lit(False))
+    train, test = rows.filter(in_training), rows.filter(~in_training)
+    path = out_dir or new_run_dir(spark, "ordered_category_rates")
+    O.final_counts(train, ORDERED_KEYS).write.parquet(f"{path}/category_counts")
+    counts = spark.read.parquet(f"{path}/category_counts")
+    of_train = O.training_rates(train, ORDERED_KEYS).withColumn("split", F.lit("train"))
+    of_test = O.apply_rates(test, counts, ORDERED_KEYS).withColumns({"split": F.lit("test"), "position": F.lit(None).cast("bigint")})
+    return of_train.unionByName(of_test).select("flight_id", "split", "position", *ORDERED_KEYS)
