@@ -45,11 +45,14 @@ def visit_parts(parts: Column) -> Column:
     """
     parts = F.filter(F.coalesce(parts, F.array().cast(PART_TYPE)), lambda p: p.isNotNull())
 
-    def flat(p: Column) -> Column:
-        out = escape(F.coalesce(p["text"], F.lit("")))
-        for kind, (mark, _) in PLACEHOLDERS.items():
-            out = F.when(p["type"] == kind, F.lit(mark)).otherwise(out)
-        return out
+    def add(seen: Column, p: Column) -> Column:
+        # Texts are escaped once all neighbours are joined, or a control string could be split over them.
+        mark = F.coalesce(*[F.when(p["type"] == kind, mark) for kind, (mark, _) in PLACEHOLDERS.items()])
+        return F.when(mark.isNull(), F.struct(seen["done"].alias("done"), F.concat(seen["text"], F.coalesce(p["text"], F.lit(""))).alias("text"))).otherwise(
+            F.struct(F.concat(seen["done"], escape(seen["text"]), mark).alias("done"), F.lit("").alias("text")))
+
+    none = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    content = F.aggregate(parts, none, add, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
     def attached(p: Column) -> Column:
         tokens = F.lit(0).cast("bigint")
@@ -57,7 +60,7 @@ def visit_parts(parts: Column) -> Column:
             tokens = F.when(p["type"] == kind, F.coalesce(p["size"], F.lit(1)) * each).otherwise(tokens)
         return F.struct(p["type"].alias("type"), p["reference"].alias("reference"), tokens.alias("tokens"))
 
-    return F.struct(F.array_join(F.transform(parts, flat), "").alias("content"),
+    return F.struct(content.alias("content"),
                     F.transform(F.filter(parts, lambda p: p["type"].isin(*PLACEHOLDERS)), attached).alias("attachments"))
 
 

@@ -288,6 +288,19 @@ def test_chat_round_trip_with_control_strings(spark):
     assert out[1].loss_sha256 == hashlib.sha256(b"</s>ok\\").hexdigest() and out[2].loss_chars == 0
 
 
+def test_control_strings_split_over_text_parts_stay_text(spark):
+    """Made-up messages that would forge a turn if their parts were escaped one by one."""
+    marks = [chat_format.TURN, chat_format.TEXT, chat_format.END, "</s>", "<s>", "[INST]", "[/INST]", "<|image|>"]
+    cuts = [(m, i) for m in marks for i in range(len(m) + 1)]
+    rows = [(n, 0, "user", [("text", f"a {m[:i]}", None, None), ("text", f"{m[i:]}b<", None, None), ("image", None, "x", 1), ("text", "|end|>", None, None)])
+            for n, (m, i) in enumerate(cuts)]
+    done = chat_format.format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat_format.PART_TYPE}"))
+    got = {r.conv_id: r for r in done.select("conv_id", "formatted", chat_format.parse_turns(F.col("formatted")).alias("turns")).collect()}
+    for n, (m, _) in enumerate(cuts):
+        assert [tuple(t) for t in got[n].turns] == [("user", f"a {m}b<<|image|>|end|>")]
+        assert got[n].formatted.count("<|image|>") == 1 and not re.search(r"</?s>|\[/?INST\]", got[n].formatted)
+
+
 def test_chat_attachments_become_placeholders(spark):
     parts = [("text", "see <|image|>", None, None), ("image", None, "s3://pic", 2), ("audio", None, "clip", None), None]
     row = chat_format.format_conversations(spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {chat_format.PART_TYPE}")).first()
