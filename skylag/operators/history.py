@@ -230,29 +230,29 @@ def add_history(df: DataFrame, groups: Sequence[tuple[list[str], list[Trailing]]
     return out
 
 
-def _each_cutoff(df: DataFrame) -> DataFrame:
-    """Every row twice: with its date, and with the first day of its month, as the end of what is known."""
+def _each_cutoff(df: DataFrame, cutoffs: Sequence[str]) -> DataFrame:
+    """Every row once per cutoff: with its date, or the first day of its month, as the end of what is known."""
     ends = {"day": F.col("flight_date"), "month": F.trunc("flight_date", "month")}
-    return df.withColumn("__until", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("cutoff"), end.alias("end")) for name, end in ends.items()])))
+    return df.withColumn("__until", F.explode(F.array(*[F.struct(F.lit(name).alias("cutoff"), ends[name].alias("end")) for name in cutoffs])))
 
 
 def cutoff_history(df: DataFrame, groups: Sequence[tuple[list[str], list[Trailing]]], chunk_rows: int = CHUNK_ROWS,
-                   key: str = "flight_id", order_cols: Sequence[str] = ("flight_date", "SCHEDULED_DEPARTURE")) -> DataFrame:
+                   key: str = "flight_id", order_cols: Sequence[str] = ("flight_date", "SCHEDULED_DEPARTURE"),
+                   cutoffs: Sequence[str] = ("day", "month")) -> DataFrame:
     """Trailing features that see only flights before the flight's own day, or month.
 
-    Returns ``key``, ``cutoff`` (``day`` or ``month``) and the features, two
-    rows per flight.  History is ordered by date, so what precedes a group's
+    Returns ``key``, ``cutoff`` (``day`` or ``month``) and the features, one
+    row per flight and cutoff.  History is ordered by date, so what precedes a group's
     first flight of a day or month is all that was known before it began: the
     usual trailing feature of that first flight holds for the group's others.
     """
     stored = store(df, "history_base")
     keyed = list(dict.fromkeys(k for keys, _ in groups for k in keys))
-    out = _each_cutoff(stored.select(key, *dict.fromkeys([*keyed, "flight_date"])))
+    out = _each_cutoff(stored.select(key, *dict.fromkeys([*keyed, "flight_date"])), cutoffs)
     features = []
     for keys, names, part in _each_grouping(stored, groups, "chunked", chunk_rows, key, order_cols):
         group = F.struct(*keys).alias("__g")
-        first = (_each_cutoff(part).groupBy(group, "__until")
+        first = (_each_cutoff(part, cutoffs).groupBy(group, "__until")
                  .agg(F.min_by(F.struct(*names), F.struct(*order_cols, key)).alias("__first")))
         out = (out.withColumn("__g", F.struct(*keys)).join(first, ["__g", "__until"], "left")
                .select(key, *keyed, "__until", *features, "__first.*"))

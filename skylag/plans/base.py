@@ -12,6 +12,8 @@ against an independent engine.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from skylag.functions import columns as C
 from skylag.operators import cleaning
 from skylag.sources.tables import read_table
 
+# What is known of a flight before it leaves.
+SCHEDULE_COLUMNS = ["YEAR", "MONTH", "DAY", "DAY_OF_WEEK", "AIRLINE", "FLIGHT_NUMBER", "TAIL_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
+                    "SCHEDULED_DEPARTURE", "SCHEDULED_ARRIVAL", "SCHEDULED_TIME", "DISTANCE"]
+
 # Current record per flight, for DuckDB: the latest delivery wins.
 CURRENT_FLIGHTS_SQL = """
 SELECT * EXCLUDE (__rn) FROM (
@@ -67,6 +73,21 @@ def history_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.calendar_date(labelled_flights(spark, tables_dir))
 
 
+def known_and_upcoming(flights: DataFrame, as_of: date) -> DataFrame:
+    """Labelled flights as delivered before ``as_of`` (UTC), and the schedule of the month that begins then.
+
+    Upcoming flights are those whose latest record lies in that month; all
+    their columns but the schedule are null.  Known flights dated later than
+    ``as_of``, or since moved into that month, are left out.
+    """
+    now = datetime(as_of.year, as_of.month, as_of.day, tzinfo=timezone.utc)
+    upcoming = (cleaning.calendar_date(cleaning.latest_per_key(flights))
+                .filter(F.trunc("flight_date", "month") == as_of).select("flight_id", *SCHEDULE_COLUMNS, "flight_date", "day_of_year"))
+    known = cleaning.calendar_date(cleaning.labelled_flights(cleaning.latest_per_key(flights.filter(F.col("loaded_at") < now))))
+    known = known.filter(F.col("flight_date") < as_of).join(upcoming.select("flight_id"), "flight_id", "left_anti")
+    return known.unionByName(upcoming, allowMissingColumns=True)
+
+
 def unique_predictions(spark: SparkSession, tables_dir: str, model: str | None = None,
                        drop_null_scores: bool = True) -> DataFrame:
     """Stored scores with exact repeats removed: one row per (flight_id, model).

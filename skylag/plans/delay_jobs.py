@@ -19,11 +19,14 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import columns as C
@@ -90,6 +93,14 @@ def _write_metrics(scored: DataFrame, path: str, threshold: float, label: str =
     ev.classification_report(decided, label, "__pred").write.mode("errorifexists").json(f"{path}/report")
 
 
+def _save_curve(sweep: DataFrame, choose: Callable[[DataFrame], DataFrame], path: str) -> Row:
+    """Save the metrics at every threshold of the grid, with the one that ``choose`` picks marked, and return that one."""
+    curve = store(sweep, "threshold_sweep")
+    chosen = choose(curve).first()
+    curve.withColumn("chosen", (F.col("threshold") == chosen["threshold"]).cast("int")).write.mode("errorifexists").parquet(f"{path}/threshold_curve")
+    return chosen
+
+
 def _scored(model: PipelineModel, df: DataFrame, keep=("flight_id", "delayed")) -> DataFrame:
     return M.positive_score(model.transform(df)).select(*keep, "score")
 
@@ -131,7 +142,7 @@ def linear_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     name, model, auc = max(_in_parallel(fit_one, candidates), key=lambda r: r[2])
     model.write().save(f"{path}/model")
     scores = _scored(model, test)
-    chosen = ev.best_f1_threshold(ev.threshold_sweep(scores, "delayed", "score")).first()
+    chosen = _save_curve(ev.threshold_sweep(scores, "delayed", "score"), ev.best_f1_threshold, path)
     threshold = float(chosen["threshold"])
     _write_json(spark, {"model": name, "threshold": threshold, "test_auc": auc}, f"{path}/threshold")
     _write_metrics(scores, path, threshold)
@@ -240,7 +251,7 @@ def boosted_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     fit = fit_boosted(train, test, LINEAR_NUMERIC, BOOSTED_CATEGORICAL, -1.0, settings)
     fit.save(spark, f"{path}/model")
     scores = store(fit.score(test).select("flight_id", "delayed", "score"), "scored_flights")
-    chosen = ev.best_f1_threshold(ev.threshold_sweep(scores, "delayed", "score")).first()
+    chosen = _save_curve(ev.threshold_sweep(scores, "delayed", "score"), ev.best_f1_threshold, path)
     threshold = float(chosen["threshold"])
     _write_json(spark, {"threshold": threshold, "best_round": fit.trees.best_round}, f"{path}/threshold")
     _write_metrics(scores, path, threshold)
@@ -281,7 +292,7 @@ def run_history_model(spark: SparkSession, feats: DataFrame, operational: bool,
     fit, prior = fit_history_model(feats, operational, settings)
     fit.save(spark, f"{path}/model")
     others = feats.filter(F.col("split").isin("validation", "test"))
-    scored = store(fit.score(others).select("flight_id", "split", "delayed", "score"), "scored_flights")
+    scored = store(fit.score(others).select("flight_id", "flight_date", "split", "delayed", "score"), "scored_flights")
     val = scored.filter(F.col("split") == "validation")
     a, b, _ = cal.platt_fit(val, "delayed", "score")
     pi_target = float(val.agg(F.avg(F.col("delayed").cast("double"))).first()[0])
@@ -297,10 +308,10 @@ def _save_settings(spark: SparkSession, run: HistoryRun, mode: str, floor: float
                 f"{run.path}/settings_{mode}_{'none' if floor is None else floor}")
 
 
-def _chosen_threshold(run: HistoryRun, floor: float = PRECISION_FLOOR):
+def _chosen_threshold(run: HistoryRun, floor: float = PRECISION_FLOOR, score: str = "adjusted") -> Row:
     val = run.scored.filter(F.col("split") == "validation")
-    sweep = ev.threshold_sweep(val, "delayed", "adjusted", None, 1000, 50, 959)
-    return ev.precision_floor_threshold(sweep, floor).first()
+    sweep = ev.threshold_sweep(val, "delayed", score, None, 1000, 50, 959)
+    return _save_curve(sweep, lambda curve: ev.precision_floor_threshold(curve, floor), run.path)
 
 
 def history_delay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -357,6 +368,25 @@ def operational_ablation(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(f"{path}/metrics")
 
 
+def upcoming_flight_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: date = date(2015, 12, 1),
+                           settings: B.BoostSettings = REPORT_HISTORY) -> DataFrame:
+    """Delay scores of all flights scheduled in the month that begins on ``as_of``, from what was delivered before it.
+
+    The history model is fitted, calibrated and given its threshold on known
+    records alone.  Scores are not shifted to another delay rate, since the
+    rate of the coming month is unknown.
+    """
+    path = out_dir or new_run_dir(spark, "upcoming_flight_scores")
+    feats = store(history_reports.upcoming_features(spark, tables_dir, as_of), "upcoming_features")
+    run = run_history_model(spark, feats, True, path, settings)
+    threshold = float(_chosen_threshold(run, score="calibrated")["threshold"])
+    _save_settings(spark, replace(run, pi_target=run.pi_source), "on", PRECISION_FLOOR, threshold)
+    out = run.scored.filter(F.col("split") == "test").select(
+        "flight_id", "flight_date", "calibrated", F.lit(threshold).alias("threshold"), C.at_threshold("calibrated", threshold).alias("predicted"))
+    out.write.mode("errorifexists").parquet(f"{path}/scores")
+    return spark.read.parquet(f"{path}/scores")
+
+
 # --- model-level reports -----------------------------------------------------
 
 def boosted_fit_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -372,6 +402,20 @@ def boosted_fit_scores(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{path}/scores")
 
 
+def threshold_curves(spark: SparkSession, tables_dir: str, history: B.BoostSettings = REPORT_HISTORY,
+                     schedule: B.BoostSettings = REPORT_SCHEDULE) -> DataFrame:
+    """Precision, recall and F1 at every threshold that the linear, boosted and operational history jobs weighed, with their choice marked."""
+    jobs = {"linear_delay_job": linear_delay_job, "boosted_delay_job": partial(boosted_delay_job, settings=schedule),
+            "history_operational_job": partial(history_operational_job, settings=history)}
+
+    def curve(name: str) -> DataFrame:
+        path = new_run_dir(spark, name)
+        jobs[name](spark, tables_dir, out_dir=path)
+        return spark.read.parquet(f"{path}/threshold_curve").select(F.lit(name).alias("job"), "threshold", "precision", "recall", "f1", "chosen")
+
+    return reduce(DataFrame.unionByName, _in_parallel(curve, jobs))
+
+
 def _latest_boosted_fit(spark: SparkSession, tables_dir: str) -> BoostedFit:
     path = new_run_dir(spark, "boosted_fit")
     boosted_fit_scores(spark, tables_dir, out_dir=path)

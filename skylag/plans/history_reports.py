@@ -10,6 +10,8 @@ group.  ``*_SQL`` constants state the same columns as DuckDB window SQL.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from skylag.functions import columns as C
 from skylag.operators import cleaning, drift, enrich
 from skylag.operators import history as H
 from skylag.plans import base
-from skylag.session import new_run_dir
+from skylag.session import new_run_dir, store
 from skylag.sources.tables import read_table
 
 HIST = base.HISTORY_BASE_SQL
@@ -30,14 +32,24 @@ BASELINE_COLUMNS = [f.out for _, feats in H.baseline_groups() for f in feats]
 OPERATIONAL_COLUMNS = [f.out for _, feats in H.operational_groups() for f in feats]
 
 
-def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History base with clock, calendar, route and delay-cause columns."""
-    df = cleaning.schedule_features(base.history_base(spark, tables_dir))
+def _with_schedule_columns(dated: DataFrame) -> DataFrame:
+    """Add clock, calendar, route and delay-cause columns."""
+    df = cleaning.schedule_features(dated)
     df = cleaning.cyclic_day(df)
     df = cleaning.delay_cause_flags(df)
     return df.withColumn("ROUTE", C.route_key("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"))
 
 
+def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History base with clock, calendar, route and delay-cause columns."""
+    return _with_schedule_columns(base.history_base(spark, tables_dir))
+
+
+def _with_states(df: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add the states of both airports."""
+    return enrich.join_destination(enrich.join_origin(df, airports, {"STATE": "STATE"}), airports, {"STATE": "STATE"})
+
+
 def history_features(spark: SparkSession, tables_dir: str, operational: bool = True,
                      method: str = "chunked", enrich_states: bool = True) -> DataFrame:
     """The full feature table (not written): schedule, calendar, congestion,
@@ -45,9 +57,7 @@ def history_features(spark: SparkSession, tables_dir: str, operational: bool = T
     history; categoricals spelled with MISSING; ``split`` by month."""
     df = history_rows(spark, tables_dir)
     if enrich_states:
-        airports = read_table(spark, tables_dir, "airports")
-        df = enrich.join_origin(df, airports, {"STATE": "STATE"})
-        df = enrich.join_destination(df, airports, {"STATE": "STATE"})
+        df = _with_states(df, read_table(spark, tables_dir, "airports"))
     df = H.congestion(df)
     groups = H.baseline_groups() + (H.operational_groups() if operational else [])
     df = H.add_history(df, groups, method=method)
@@ -55,6 +65,22 @@ def history_features(spark: SparkSession, tables_dir: str, operational: bool = T
     return base.month_split(df)
 
 
+def upcoming_features(spark: SparkSession, tables_dir: str, as_of: date) -> DataFrame:
+    """Features of the flights known on ``as_of``, the first of a month, and of those scheduled in that month.
+
+    The latter have ``split`` test and no outcome.  Every flight sees only
+    history from before its own month, as a score given ahead of the month
+    would.  ``split`` is null for known flights of months 11 and 12.
+    """
+    flights = base.known_and_upcoming(base.flights(spark, tables_dir), as_of)
+    df = _with_states(_with_schedule_columns(flights), read_table(spark, tables_dir, "airports"))
+    df = store(H.congestion(df), "schedule_features")
+    history = H.cutoff_history(df, H.baseline_groups() + H.operational_groups(), cutoffs=["month"]).drop("cutoff")
+    known_split = F.when(F.col("MONTH") <= 10, C.split_by_month("MONTH"))
+    return (cleaning.sanitize_categoricals(df.join(history, "flight_id"), HISTORY_CATEGORICALS)
+            .withColumn("split", F.when(F.col("flight_date") >= as_of, "test").otherwise(known_split)))
+
+
 FEATURE_TABLE_COLUMNS = (["flight_id", "delayed", "MONTH", "split", "day_of_year", "doy_sin", "doy_cos",
                           "sched_dep_hour", "sched_dep_period", "distance_bucket", "is_weekend", "ROUTE",
                           "TAIL_NUMBER", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "ORIGIN_STATE",

@@ -129,3 +129,27 @@ def test_cutoffs_match_brute_force(spark, odd_dir):
                     values = [x[f.value] for x in known[-f.window:] if x[f.value] is not None]
                     want.append(sum(values) / len(values) if len(values) >= f.min_count else None)
             assert got[r.flight_id, cutoff] == pytest.approx(tuple(want)), (r.flight_id, cutoff)
+
+
+def test_upcoming_flights_see_only_what_was_known(spark, small_dir, scratch):
+    """Other outcomes of the coming month, and other late deliveries, change no feature; history equals a loop over known flights."""
+    as_of = datetime.date(2015, 12, 1)
+    flights = spark.read.parquet(f"{small_dir}/flights.parquet")
+    late = F.col("loaded_at") >= F.to_timestamp(F.lit("2015-12-01 00:00:00"))
+    changed = flights.withColumns({"ARRIVAL_DELAY": F.when(late, 500.0).otherwise(F.col("ARRIVAL_DELAY")),
+                                   "DEPARTURE_DELAY": F.when(late, -9.0).otherwise(F.col("DEPARTURE_DELAY")),
+                                   "CANCELLED": F.when(late, F.lit(1).cast("short")).otherwise(F.col("CANCELLED"))})
+    changed.write.parquet(f"{scratch}/late_outcomes/flights.parquet")
+    spark.read.parquet(f"{small_dir}/airports.parquet").write.parquet(f"{scratch}/late_outcomes/airports.parquet")
+    first, second = (hr.upcoming_features(spark, d, as_of).drop("loaded_at").toPandas().set_index("flight_id").sort_index()
+                     for d in (small_dir, f"{scratch}/late_outcomes"))
+    assert first.equals(second)
+
+    december = {r[0] for r in flights.filter("MONTH = 12").select("flight_id").collect()}
+    scored = first[first["split"] == "test"]
+    assert set(scored.index) == december and scored["delayed"].isna().all()
+    known = first[first["split"] != "test"].sort_values(["flight_date", "SCHEDULED_DEPARTURE", "flight_id"], na_position="first")
+    for carrier, rows in scored.groupby("AIRLINE"):
+        before = known.loc[known["AIRLINE"] == carrier, "delayed"].tail(7)
+        want = before.mean() if len(before) == 7 else None
+        assert rows["te_airline_w7"].isna().all() if want is None else rows["te_airline_w7"].tolist() == pytest.approx([want] * len(rows))

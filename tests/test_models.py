@@ -20,6 +20,7 @@ from skylag.operators import boosting as B
 from skylag.operators import models as M
 from skylag.operators import ordered_rates as O
 from skylag.plans import delay_jobs as D
+from skylag.plans.base import labelled_flights
 
 NUMERIC = ["x1", "x2"]
 CATEGORICAL = ["c"]
@@ -164,3 +165,35 @@ def test_history_job_ranks_test_months(spark, medium_dir):
     assert scores["flight_id"].is_unique
     assert _pandas_auc(scores["delayed"].to_numpy(), scores["calibrated"].to_numpy()) >= 0.58
     assert scores["adjusted"].between(0.0, 1.0).all()
+
+
+def test_upcoming_flights_are_ranked_before_they_leave(spark, medium_dir):
+    """Scores from what was known before December rank December's flights."""
+    scores = D.upcoming_flight_scores(spark, medium_dir, settings=replace(D.REPORT_HISTORY, patience=10))
+    labels = labelled_flights(spark, medium_dir).select("flight_id", "delayed")
+    rows = scores.join(labels, "flight_id", "left").toPandas()
+    assert rows["flight_id"].is_unique and rows["flight_date"].astype(str).str.startswith("2015-12").all()
+    assert rows["calibrated"].between(0, 1, inclusive="neither").all() and rows["threshold"].nunique() == 1
+    assert (rows["predicted"] == (rows["calibrated"] >= rows["threshold"])).all()
+    known = rows.dropna(subset="delayed")
+    assert len(known) < len(rows)
+    assert _pandas_auc(known["delayed"].to_numpy(), known["calibrated"].to_numpy()) >= 0.58
+
+
+def test_threshold_curves_hold_each_choice(spark, small_dir):
+    """Each curve covers its job's grid, and the marked threshold is the one that the job's rule picks from it."""
+    few = 2
+    rows = D.threshold_curves(spark, small_dir, history=replace(D.REPORT_HISTORY, max_rounds=few),
+                              schedule=replace(D.REPORT_SCHEDULE, max_rounds=few)).toPandas().sort_values(["job", "threshold"])
+    assert rows.groupby("job").size().to_dict() == {"linear_delay_job": 91, "boosted_delay_job": 91, "history_operational_job": 910}
+    both = rows["precision"] + rows["recall"]
+    assert np.allclose(rows["f1"], np.where(both > 0, 2 * rows["precision"] * rows["recall"] / both.where(both > 0, 1), 0))
+    for job, curve in rows.groupby("job"):
+        assert (curve["recall"].diff().dropna() <= 0).all() and curve["chosen"].sum() == 1
+        if job == "history_operational_job":
+            enough = curve[curve["precision"] >= D.PRECISION_FLOOR]
+            best = (enough.sort_values(["recall", "precision", "f1", "threshold"], ascending=[False, False, False, True]) if len(enough)
+                    else curve.sort_values(["precision", "recall", "threshold"], ascending=[False, False, True]))
+        else:
+            best = curve.sort_values(["f1", "threshold"], ascending=[False, True])
+        assert best.iloc[0]["chosen"] == 1
