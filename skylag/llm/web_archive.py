@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
+from hashlib import sha1
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from skylag.session import new_run_dir, store
 
 _RECORD_END = "\r\n\r\n"
 _SOFTWARE_DATE = "2024-01-01T00:00:00Z"
-RECORDS_PER_FILE = 20_000
+RECORDS_PER_FILE = 5_000
 _PARSED = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, "
            "payload_bytes long, fields string, payload binary")
 
@@ -49,16 +51,17 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     numbers rows that repeat both id and payload; only the first can be the
     response.
     """
-    payload = F.coalesce("html", F.lit(""))
-    sized = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), payload.alias("html")) \
+    sized = pages.select(F.col("page_id").cast("long"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")).alias("page"),
+                         F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html")) \
         .withColumn("bytes", F.octet_length("html").cast("long")).withColumn("digest", payload_digest(F.col("html").cast("binary")))
-    numbered = sized.withColumn("copy", F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")))
-    originals = (sized.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
-                 .where("n > 1").drop("n"))
+    # Which payloads are shared is settled on ids and digests alone, so the texts move once, for the last join.
+    keys = sized.select("page_id", "page", "digest")
+    originals = keys.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = keys.select("page", "digest").distinct().join(originals, "digest").withColumn("known", F.lit(True))
+    rows = sized.join(shared, ["page", "digest"], "left").withColumn("copy", F.row_number().over(Window.partitionBy("page", "digest").orderBy("url")))
     first = F.col("page_id").eqNullSafe(F.col("original")) & (F.col("copy") == 1)
     revisit = F.col("known").isNotNull() & ~first & (F.col("bytes") >= min_bytes)
-    return (numbered.join(originals.withColumn("known", F.lit(True)), "digest", "left")
-            .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
+    return (rows.withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
             .withColumn("original", F.when(revisit, F.col("original"))))
 
 
@@ -131,18 +134,21 @@ class _Stream:
 
 
 def _records(packed: bytes) -> Iterator[dict]:
+    """Records of one file.  Size and digest of a response are those of the payload read; a revisit holds none, so its headers give them."""
     stream = _Stream(packed)
     while (head := stream.until(b"\r\n\r\n")) is not None:
         headers = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ": " in line)
         block = stream.take(int(headers["Content-Length"]))
         stream.take(len(_RECORD_END))
-        http, _, payload = block.partition(b"\r\n\r\n") if headers["Content-Type"].startswith("application/http") else (b"", b"", block)
-        length = re.search(rb"(?im)^content-length: *(\d+)", http)
+        http, _, payload = block.partition(b"\r\n\r\n") if headers.get("Content-Type", "").startswith("application/http") else (b"", b"", block)
+        whole = headers["WARC-Type"] == "response"
+        length = None if whole else re.search(rb"(?im)^content-length: *(\d+)", http)
         yield {"record_id": headers["WARC-Record-ID"], "type": headers["WARC-Type"], "concurrent_to": headers.get("WARC-Concurrent-To"),
                "refers_to": headers.get("WARC-Refers-To"), "target_uri": headers.get("WARC-Target-URI"),
-               "payload_digest": headers.get("WARC-Payload-Digest"), "payload_bytes": int(length[1]) if length else len(payload),
+               "payload_digest": "sha1:" + b32encode(sha1(payload).digest()).decode() if whole else headers.get("WARC-Payload-Digest"),
+               "payload_bytes": int(length[1]) if length else len(payload),
                "fields": payload.decode("utf-8", "replace") if headers["WARC-Type"] == "metadata" else None,
-               "payload": payload if headers["WARC-Type"] == "response" else None}
+               "payload": payload if whole else None}
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import itertools
 import math
+import os
 import random
 import re
 
@@ -279,6 +282,37 @@ def test_archives_give_back_every_page(spark, scratch):
     assert {bytes(r.response.payload).decode() for r in got if r.response.type == "response"} == {"<p>one</p>", "", rows[3][2]}
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_archived_pages_match_brute_force(spark, request, which):
+    """Sizes, digests and the page referred to equal those worked out from the table."""
+    tables_dir = request.getfixturevalue(which)
+    pages = [(r.page_id, (r.html or "").encode()) for r in spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "html").collect()]
+    last = {}
+    for page_id, payload in pages:
+        last[payload] = max(page_id, last.get(payload, page_id))
+    want = sorted((i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), *(("response", -1) if last[p] == i else ("revisit", last[p])))
+                  for i, p in pages)
+    got = sorted((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, -1 if r.refers_to is None else r.refers_to)
+                 for r in web_archive.archived_pages(spark, tables_dir).collect())
+    assert got == want
+
+
+def test_archive_records_report_the_payload_read(spark, scratch):
+    """A record made up with a wrong digest and no content type, as a damaged archive may hold."""
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nWARC-Payload-Digest: sha1:AAAA\r\nContent-Length: 5\r\n\r\n"
+    os.makedirs(f"{scratch}/damaged")
+    with gzip.open(f"{scratch}/damaged/one.gz", "wb") as file:
+        file.write((head + "hello\r\n\r\n").encode())
+    row = web_archive.read_records(spark, f"{scratch}/damaged").first()
+    assert (bytes(row.payload), row.payload_bytes, row.payload_digest) == (b"hello", 5, "sha1:" + base64.b32encode(hashlib.sha1(b"hello").digest()).decode())
+
+
+def test_archive_of_no_pages_is_empty(spark, scratch):
+    """Columns beside the page's own, even one named as a working column, are ignored."""
+    web_archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string, digest string, copy int"), f"{scratch}/no_pages")
+    assert web_archive.assemble_captures(web_archive.read_records(spark, f"{scratch}/no_pages")).count() == 0
+
+
 def test_chat_round_trip_with_control_strings(spark):
     # Turns made up to contain control strings and the escape marks themselves.
     turns = [(1, 0, "user", r"a \- b \\ <|end|><|turn|>assistant<|text|> [INST]"), (1, 1, "assistant", "</s>ok\\"), (1, 2, None, None), (2, None, "assistant", "")]
