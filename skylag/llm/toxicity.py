@@ -1,10 +1,11 @@
 """Scores texts for toxicity by their nearest labelled examples.
 
 Terms are whole words and word beginnings.  Those whose presence depends on
-the label make up the vocabulary, weighted by how rare they are in all texts.
+the label make up the vocabulary, weighted by how rare they are in all texts
+and how often they come among the words of the text.
 The labelled examples lie in an inverted index whose posting lists are cut
-into blocks that know their highest weight; a query visits blocks in the order
-of what they can still reach and stops when no block can beat the neighbours
+into blocks that know their highest weight; a query visits blocks from
+the highest that they can reach and stops when no other can beat the neighbours
 found, so the nearest examples by TF-IDF cosine are exact.  Their votes,
 weighted by similarity, give the score.
 """
@@ -27,12 +28,15 @@ from skylag.session import store
 EXAMPLES = 6000
 #: Bound of the vocabulary.
 TERMS = 4096
-#: Least chi-square statistic, with one degree of freedom, of a term with the label.
-MIN_CHI_SQUARE = 30.0
+#: A term must explain this share of the label's variance (chi-square by number of examples), however many labels there are.
+MIN_EXPLAINED = 0.004
+#: Least chi-square statistic, with one degree of freedom, against terms that seem telling by chance among few labels.
+MIN_CHI_SQUARE = 15.0
 NEIGHBOURS = 25
 BLOCK = 64
 #: Votes that the base rate has beside those of the neighbours.
 _PRIOR_VOTES = 0.5
+#: Lengths of the word beginnings that are terms; the word must go on after them.
 _STEM_BYTES = (4, 5)
 
 
@@ -43,12 +47,13 @@ def _term_hashes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, bounds = word_spans(data, offsets)
     kinds = [span_hashes(data, starts, ends)]
     for n in _STEM_BYTES:
-        kinds.append(mix(span_hashes(data, starts, np.minimum(ends, starts + n)) ^ np.uint64(n)))
+        stems = mix(span_hashes(data, starts, np.minimum(ends, starts + n)) ^ np.uint64(n))
+        kinds.append(np.where(ends - starts > n, stems, np.uint64(0)))
     return np.stack(kinds), bounds
 
 
 def _known_terms(part: pa.RecordBatch, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Vocabulary positions and their counts for each text; ``vocabulary`` is sorted."""
+    """Vocabulary positions and how often they come in a hundred words, for each text; ``vocabulary`` is sorted."""
     terms, bounds = _term_hashes(part)
     at = np.minimum(np.searchsorted(vocabulary, terms), max(0, len(vocabulary) - 1))
     kind, word = np.nonzero(vocabulary[at] == terms) if len(vocabulary) else (np.zeros(0, int), np.zeros(0, int))
@@ -56,8 +61,9 @@ def _known_terms(part: pa.RecordBatch, vocabulary: np.ndarray) -> Iterator[tuple
     order = np.argsort(word, kind="stable")
     word, found = word[order], found[order]
     cuts = np.searchsorted(word, bounds)
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        yield np.unique(found[a:b], return_counts=True)
+    for a, b, words in zip(cuts[:-1], cuts[1:], np.diff(bounds)):
+        own, counts = np.unique(found[a:b], return_counts=True)
+        yield own, 100 * counts / max(1, words)
 
 
 @dataclass
@@ -70,6 +76,8 @@ class ExampleIndex:
     ids: np.ndarray
     weights: list[tuple[np.ndarray, np.ndarray]]
     base_rate: float
+    #: What a vote for either label counts, as the sample holds them in another proportion than the labels do.
+    worth: tuple[float, float] = (1.0, 1.0)
 
     def __post_init__(self) -> None:
         self.blocks = -(-len(self.labels) // BLOCK)
@@ -81,43 +89,53 @@ class ExampleIndex:
                 values.append(w)
         self.postings = {}
         for t, (examples, values) in postings.items():
-            examples, values = np.array(examples), np.array(values)
-            own, first = np.unique(examples // BLOCK, return_index=True)
-            self.postings[t] = (examples, values, own, np.append(first, len(examples)), np.maximum.reduceat(values, first))
+            own, row = np.unique(np.array(examples) // BLOCK, return_inverse=True)
+            inside = np.zeros((len(own), BLOCK))
+            inside[row, np.array(examples) % BLOCK] = values
+            self.postings[t] = (own, inside, inside.max(axis=1))
 
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Weights of unit length."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / max(float(np.sqrt((weights ** 2).sum())), 1e-12)
+    def vector(self, terms: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of unit length.
+
+        All other words of the text count as one more term, so a telling word
+        weighs less in a long text than in a short one.
+        """
+        weights = np.append(np.log1p(rates) * self.idf[terms], 1.0)
+        return np.append(terms, len(self.vocabulary)), weights / np.sqrt((weights ** 2).sum())
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the highest cosine above zero, and their cosines; ties go to the first example."""
         lists = [(w, self.postings[t]) for t, w in zip(terms.tolist(), weights.tolist()) if t in self.postings]
         reach = np.zeros(self.blocks)
-        for w, (_, _, own, _, highest) in lists:
+        for w, (own, _, highest) in lists:
             reach[own] += w * highest
-        best, similar = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or len(best) == k and reach[block] < similar[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for w, (examples, values, own, cuts, _) in lists:
-                i = np.searchsorted(own, block)
-                if i < len(own) and own[i] == block:
-                    scores[examples[cuts[i]:cuts[i + 1]] - block * BLOCK] += w * values[cuts[i]:cuts[i + 1]]
-            hit = np.flatnonzero(scores)
-            best, similar = np.append(best, hit + block * BLOCK), np.append(similar, scores[hit])
+        ahead = np.argsort(-reach, kind="stable")
+        ahead = ahead[reach[ahead] > 0]
+        best, similar, step = np.zeros(0, int), np.zeros(0), 4
+        while len(ahead):
+            now, ahead, step = ahead[:step], ahead[step:], step * 4
+            slot = np.full(self.blocks, -1)
+            slot[now] = np.arange(len(now))
+            scores = np.zeros((len(now), BLOCK))
+            for w, (own, inside, _) in lists:
+                at = slot[own]
+                scores[at[at >= 0]] += w * inside[at >= 0]
+            row, column = np.nonzero(scores > (similar[-1] - 1e-12 if len(best) == k else 0))
+            best, similar = np.append(best, now[row] * BLOCK + column), np.append(similar, scores[row, column])
             top = np.lexsort((best, -similar.round(12)))[:k]
             best, similar = best[top], similar[top]
+            if len(best) == k:
+                ahead = ahead[reach[ahead] >= similar[-1] - 1e-12]
         return best, similar
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def score(self, terms: np.ndarray, rates: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Score, and the neighbours that speak for it with their similarities."""
         if not len(terms):
             return self.base_rate, terms, np.zeros(0)
-        near, similar = self.nearest(terms, self.vector(terms, counts))
-        votes = float((similar * self.labels[near]).sum()) + _PRIOR_VOTES * self.base_rate
-        return votes / (float(similar.sum()) + _PRIOR_VOTES), near, similar
+        near, similar = self.nearest(*self.vector(terms, rates))
+        votes = similar * np.where(self.labels[near] > 0, self.worth[1], self.worth[0])
+        toxic = float((votes * self.labels[near]).sum()) + _PRIOR_VOTES * self.base_rate
+        return toxic / (float(votes.sum()) + _PRIOR_VOTES), near, similar
 
 
 def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, max_terms: int = TERMS) -> ExampleIndex:
@@ -147,7 +165,7 @@ def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, max_
             .groupBy("term").agg(with_bad.alias("a"), with_good.alias("b")))
     chance = (F.col("a") + F.col("b")) * (n - F.col("a") - F.col("b")) * float(bad) * float(good)
     cross = F.col("a") * (good - F.col("b")) - F.col("b") * (bad - F.col("a"))
-    telling = (seen.withColumn("chi", n * cross * cross / F.nullif(chance, F.lit(0.0))).where(F.col("chi") >= MIN_CHI_SQUARE)
+    telling = (seen.withColumn("chi", n * cross * cross / F.nullif(chance, F.lit(0.0))).where(F.col("chi") >= max(MIN_CHI_SQUARE, MIN_EXPLAINED * n))
                .orderBy(F.desc("chi"), "term").limit(max_terms).select("term").toArrow())
     vocabulary = np.sort(telling["term"].to_numpy().view(np.uint64))
 
@@ -172,9 +190,9 @@ def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, max_
             for part in slices(batch, "text"):
                 found = list(_known_terms(part, shared.value))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), part.column("toxic"), list_array([t for t, _ in found]),
-                                                  list_array([c for _, c in found])], ["doc_id", "toxic", "terms", "counts"])
+                                                  pa.array([r.tolist() for _, r in found], pa.list_(pa.float64()))], ["doc_id", "toxic", "terms", "rates"])
 
-    rows = sorted(sample.select("doc_id", "toxic", "text").mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, counts array<long>")
+    rows = sorted(sample.select("doc_id", "toxic", "text").mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, rates array<double>")
                   .toArrow().to_pylist(), key=lambda r: (r["terms"], r["doc_id"]))
     # Examples without any telling term have no direction; they set the score of texts that have none either.
     blank = [r["toxic"] > 0 for r in rows if not r["terms"]]
@@ -184,8 +202,9 @@ def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, max_
     odds = (sum(blank) + 0.5 * toxic_share) * toxic_share * max(1, good) / ((len(blank) - sum(blank) + 0.5) * max(1e-9, 1 - toxic_share) * max(1, bad))
     index = ExampleIndex(vocabulary, idf, np.zeros(0), np.zeros(0), [], odds / (1 + odds))
     rows = [r for r in rows if r["terms"]]
-    weights = [(np.array(r["terms"]), index.vector(np.array(r["terms"]), np.array(r["counts"]))) for r in rows]
-    return ExampleIndex(vocabulary, idf, np.array([float(r["toxic"] > 0) for r in rows]), np.array([r["doc_id"] for r in rows], np.int64), weights, index.base_rate)
+    weights = [index.vector(np.array(r["terms"]), np.array(r["rates"])) for r in rows]
+    return ExampleIndex(vocabulary, idf, np.array([float(r["toxic"] > 0) for r in rows]), np.array([r["doc_id"] for r in rows], np.int64), weights, index.base_rate,
+                        ((1 - toxic_share) * n / max(1, good), toxic_share * n / max(1, bad)))
 
 
 def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
@@ -201,7 +220,9 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         known = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [known.score(t, c) for t, c in _known_terms(part, known.vocabulary)]
+                vectors = [(t.tobytes(), r.tobytes()) for t, r in _known_terms(part, known.vocabulary)]
+                scored = {(t, r): known.score(np.frombuffer(t, np.int64), np.frombuffer(r)) for t, r in set(vectors)}
+                found = [scored[v] for v in vectors]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array([float(s) for s, _, _ in found]),
                      list_array([known.ids[near] if len(near) else known.ids[:0] for _, near, _ in found]),

@@ -271,6 +271,17 @@ def test_block_index_finds_the_nearest_examples(spark):
     assert len(scores) == 302 and all((scores[i] >= 0.5) == (i % 3 == 0) for i in range(1, 300, 2)) and scores[1000] == scores[1001] < 0.5
 
 
+def test_held_out_toxic_documents_are_found(spark, data_root):
+    """Nine in ten are found among held-out rows that use a toxic word known from training, and at most one clean one in a hundred is flagged."""
+    tables_dir = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic is not null").select("doc_id", "toxic").distinct()
+    judged = toxicity.document_toxicity(spark, tables_dir).where("held_out").join(labels, "doc_id").toPandas()
+    bad, good = judged[judged["toxic"] == 1], judged[judged["toxic"] == 0]
+    known = bad[bad["neighbours"].map(len) > 0]
+    assert len(known) >= 0.9 * len(bad) and known["predicted"].mean() >= 0.9 and good["predicted"].mean() <= 0.01
+    assert abs(judged["score"].mean() - judged["toxic"].mean()) < 0.03
+
+
 def test_archives_give_back_every_page(spark, scratch):
     # The last page holds text that looks like a record of an archive.
     rows = [(1, "http://a/", "<p>one</p>"), (2, "http://b/", "<p>one</p>"), (3, None, None), (4, "http://c/", "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"), (2, "http://b/", "<p>one</p>")]
