@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import columns as C
-from skylag.operators import cleaning, drift, enrich
+from skylag.operators import airport_codes, cleaning, drift, enrich
 from skylag.operators import history as H
 from skylag.plans import base
 from skylag.session import new_run_dir, store
@@ -81,6 +81,44 @@ def upcoming_features(spark: SparkSession, tables_dir: str, as_of: date) -> Data
             .withColumn("split", F.when(F.col("flight_date") >= as_of, "test").otherwise(known_split)))
 
 
+# Both airports of each current flight, with numeric ids replaced by the codes they stand for.
+REPAIRED_CODES_SQL = f"""
+WITH f AS ({base.CURRENT_FLIGHTS_SQL}),
+d AS (SELECT DISTINCT airport, distance, airport IN (SELECT IATA_CODE FROM airports) AS known FROM (
+        SELECT ORIGIN_AIRPORT AS airport, DISTANCE AS distance FROM f UNION ALL SELECT DESTINATION_AIRPORT, DISTANCE FROM f)
+      WHERE airport IS NOT NULL AND distance IS NOT NULL AND NOT isnan(distance)),
+n AS (SELECT airport, count(*) AS n FROM d GROUP BY airport),
+p AS (SELECT i.airport AS id, c.airport AS code, count(*) AS shared, count(*) / (any_value(ni.n) + any_value(nc.n) - count(*)) AS likeness
+      FROM d i JOIN d c USING (distance) JOIN n ni ON ni.airport = i.airport JOIN n nc ON nc.airport = c.airport
+      WHERE NOT i.known AND regexp_full_match(i.airport, '[0-9]{{5}}') AND c.known GROUP BY ALL),
+m AS (SELECT id, code FROM p WHERE shared >= 3
+      AND NOT EXISTS (SELECT 1 FROM p o WHERE o.id = p.id AND o.code <> p.code AND o.likeness >= p.likeness)
+      AND NOT EXISTS (SELECT 1 FROM p o WHERE o.code = p.code AND o.id <> p.id AND o.likeness >= p.likeness))
+SELECT flight_id, coalesce(a.code, ORIGIN_AIRPORT) AS ORIGIN_AIRPORT, coalesce(b.code, DESTINATION_AIRPORT) AS DESTINATION_AIRPORT
+FROM f LEFT JOIN m a ON a.id = ORIGIN_AIRPORT LEFT JOIN m b ON b.id = DESTINATION_AIRPORT
+"""
+
+
+def repaired_airport_codes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both airports of every current flight, with numeric ids replaced by the codes they stand for.
+
+    Saves the matches, the ids left without a code, and a folder ``tables``
+    with the repaired flights and the airports, from which the history jobs
+    can start; the base table of those jobs is built from it.
+    """
+    path = out_dir or new_run_dir(spark, "airport_codes")
+    airports = read_table(spark, tables_dir, "airports")
+    current = store(base.current_flights(spark, tables_dir), "current_flights")
+    matches = airport_codes.stored_matches(current, airports)
+    matches.write.parquet(f"{path}/matches")
+    airport_codes.replace_ids(current, matches).write.parquet(f"{path}/tables/flights.parquet")
+    airports.write.parquet(f"{path}/tables/airports.parquet")
+    repaired = base.flights(spark, f"{path}/tables")
+    airport_codes.unmatched_ids(repaired).write.parquet(f"{path}/unmatched_ids")
+    _with_states(history_rows(spark, f"{path}/tables"), airports).write.parquet(f"{path}/history_base")
+    return repaired.select("flight_id", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+
+
 FEATURE_TABLE_COLUMNS = (["flight_id", "delayed", "MONTH", "split", "day_of_year", "doy_sin", "doy_cos",
                           "sched_dep_hour", "sched_dep_period", "distance_bucket", "is_weekend", "ROUTE",
                           "TAIL_NUMBER", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "ORIGIN_STATE",

@@ -8,6 +8,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from skylag.operators import airport_codes
 from skylag.operators import history as H
 from skylag.plans import history_reports as hr
 from tests.oracle import assert_same
@@ -22,6 +23,7 @@ CASES = [
     (hr.prior_filled_history, hr.PRIOR_FILLED_SQL),
     (hr.origin_state_period_delay, hr.ORIGIN_STATE_PERIOD_SQL),
     (hr.route_week_delay, hr.ROUTE_WEEK_SQL),
+    (hr.repaired_airport_codes, hr.REPAIRED_CODES_SQL),
 ]
 
 
@@ -153,3 +155,21 @@ def test_upcoming_flights_see_only_what_was_known(spark, small_dir, scratch):
         before = known.loc[known["AIRLINE"] == carrier, "delayed"].tail(7)
         want = before.mean() if len(before) == 7 else None
         assert rows["te_airline_w7"].isna().all() if want is None else rows["te_airline_w7"].tolist() == pytest.approx([want] * len(rows))
+
+
+def test_ids_take_the_code_with_the_same_distances(spark, medium_dir, scratch):
+    """Most October flights get real codes, so that they join their airports; no two ids share a code."""
+    hr.repaired_airport_codes(spark, medium_dir, out_dir=f"{scratch}/codes")
+    matches = spark.read.parquet(f"{scratch}/codes/matches").toPandas()
+    assert len(matches) > 0 and matches["code"].is_unique and matches["id"].is_unique
+    october = spark.read.parquet(f"{scratch}/codes/history_base").filter("MONTH = 10")
+    left = {r.id: r.flights for r in spark.read.parquet(f"{scratch}/codes/unmatched_ids").collect()}
+    assert october.filter("ORIGIN_STATE is not null").count() > 0 and not set(left) & set(matches["id"])
+
+
+def test_equally_like_airports_are_not_matched(spark):
+    """Distances made up so that one id fits one code, and another fits two codes equally well."""
+    sets = {"AAA": [1, 2, 3, 4], "BBB": [10, 11, 12], "CCC": [10, 11, 12], "10001": [1, 2, 3], "10002": [10, 11, 12], "10003": [1, 2]}
+    rows = [(airport, not airport.isdigit(), float(d)) for airport, ds in sets.items() for d in ds]
+    got = airport_codes.match_ids(spark.createDataFrame(rows, "airport string, known boolean, distance double")).collect()
+    assert [tuple(r) for r in got] == [("10001", "AAA", 3, 0.75)]
