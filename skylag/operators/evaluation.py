@@ -90,6 +90,37 @@ def roc_auc(df: DataFrame, label: str = "delayed", score: str = "score",
     return _without_group(agg.select(*keys, "positives", "negatives", auc.alias("auc")))
 
 
+def _with_placement(rows: DataFrame, label: str, score: str, by: list[str], out: str) -> DataFrame:
+    """Add ``out``: the share of the other class that the score ranks on the right side of the row, equal scores counting half."""
+    counts = store(score_counts(rows, label, score, by), "score_counts")
+    totals = counts.groupBy(*by).agg(F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
+    right = F.when(F.col(label) == 1, F.try_divide(F.col("__neg_below") + F.col("__neg") / 2, F.col("__N"))) \
+        .otherwise(F.try_divide(F.col("__P") - F.col("__pos_below") - F.col("__pos") / 2, F.col("__P")))
+    placed = rows.join(cumulative_below(counts, by).join(totals, by).withColumnRenamed("__s", score), [*by, score])
+    return placed.withColumn(out, right).select(*rows.columns, out)
+
+
+def auc_difference(df: DataFrame, label: str = "delayed", score: str = "score", model: str = "model", key: str = "flight_id") -> DataFrame:
+    """Difference in ROC AUC of every two models over the rows that both scored, with its standard error.
+
+    The error is that of paired scores: a row's placements under both models
+    are subtracted before their variance is taken, so what makes a row hard
+    for both does not count.  ``df`` has one row per key and model.
+    """
+    pair = ["model_a", "model_b"]
+    first = df.select(key, label, F.col(model).alias("model_a"), F.col(score).alias("__a"))
+    second = df.select(key, F.col(model).alias("model_b"), F.col(score).alias("__b"))
+    both = store(first.join(second, key).filter(F.col("model_a") < F.col("model_b")), "paired_scores")
+    placed = _with_placement(_with_placement(both, label, "__a", pair, "__pa"), label, "__b", pair, "__pb")
+    positive, apart = F.col(label) == 1, F.col("__pa") - F.col("__pb")
+    sums = placed.groupBy(*pair).agg(
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"),
+        F.avg(F.when(positive, F.col("__pa"))).alias("auc_a"), F.avg(F.when(positive, F.col("__pb"))).alias("auc_b"),
+        F.var_samp(F.when(positive, apart)).alias("__v1"), F.var_samp(F.when(~positive, apart)).alias("__v0"))
+    error = F.sqrt(F.try_divide(F.col("__v1"), F.col("positives")) + F.try_divide(F.col("__v0"), F.col("negatives")))
+    return sums.select(*pair, "positives", "negatives", "auc_a", "auc_b", (F.col("auc_a") - F.col("auc_b")).alias("difference"), error.alias("standard_error"))
+
+
 def roc_curve(df: DataFrame, label: str = "delayed", score: str = "score",
               by: Sequence[str] | None = None) -> DataFrame:
     """One ROC point per distinct score s: tpr and fpr of predicting 1 at score >= s."""

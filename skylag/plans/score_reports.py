@@ -50,6 +50,32 @@ def roc_auc_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.roc_auc(scored(spark, tables_dir), "delayed", "score", ["model"])
 
 
+def _placement_sql(score: str) -> str:
+    def total(of: str, order: str = "") -> str:
+        return f"sum({of}) OVER (PARTITION BY model_a, model_b{order})"
+
+    upto, same = f" ORDER BY {score}", f", {score}"
+    return (f"CASE WHEN delayed = 1 THEN ({total('1 - delayed', upto)} - {total('1 - delayed', same)} / 2.0) / nullif({total('1 - delayed')}, 0) "
+            f"ELSE ({total('delayed')} - {total('delayed', upto)} + {total('delayed', same)} / 2.0) / nullif({total('delayed')}, 0) END")
+
+
+# AUC difference of every two models over their common flights, with the standard error of paired scores.
+AUC_DIFFERENCE_SQL = f"""
+WITH s AS ({SCORED}),
+c AS (SELECT a.model AS model_a, b.model AS model_b, a.delayed, a.score AS x, b.score AS y FROM s a JOIN s b USING (flight_id) WHERE a.model < b.model),
+p AS (SELECT *, {_placement_sql("x")} AS px, {_placement_sql("y")} AS py FROM c)
+SELECT model_a, model_b, CAST(sum(delayed) AS BIGINT) AS positives, CAST(sum(1 - delayed) AS BIGINT) AS negatives,
+       avg(px) FILTER (delayed = 1) AS auc_a, avg(py) FILTER (delayed = 1) AS auc_b, auc_a - auc_b AS difference,
+       sqrt(var_samp(px - py) FILTER (delayed = 1) / nullif(sum(delayed), 0) + var_samp(px - py) FILTER (delayed = 0) / nullif(sum(1 - delayed), 0)) AS standard_error
+FROM p GROUP BY model_a, model_b
+"""
+
+
+def auc_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one stored model ranks flights better than another, over the flights that both scored."""
+    return ev.auc_difference(scored(spark, tables_dir))
+
+
 # ROC points of one model: one per distinct score.
 def _roc_points_sql(model_filter: str) -> str:
     return f"""

@@ -37,6 +37,7 @@ CASES = [
     (fr.temporal_split, fr.TEMPORAL_SPLIT_SQL),
     (fr.carrier_month_rates, fr.CARRIER_MONTH_RATES_SQL),
     (sr.roc_auc_by_model, sr.ROC_AUC_SQL),
+    (sr.auc_differences, sr.AUC_DIFFERENCE_SQL),
     (sr.history_roc_curve, sr.ROC_CURVE_SQL),
     (sr.roc_comparison, sr.ROC_COMPARISON_SQL),
     (sr.threshold_decisions, sr.THRESHOLD_DECISIONS_SQL),
@@ -65,3 +66,13 @@ CASES = [
 def test_matches_sql(spark, request, fn, sql, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(fn(spark, tables_dir), tables_dir, sql, tol=1e-9)
+
+
+def test_auc_difference_by_hand(spark):
+    """Scores made up so that model a ranks all pairs right and b half of them; c met only one class."""
+    rows = [(1, "a", .9, 1), (2, "a", .8, 1), (3, "a", .2, 0), (4, "a", .1, 0), (1, "b", .9, 1), (2, "b", .1, 1), (3, "b", .5, 0), (4, "b", .4, 0),
+            (1, "c", .3, 1)]
+    got = {(r.model_a, r.model_b): tuple(r)[2:] for r in sr.ev.auc_difference(spark.createDataFrame(rows, "flight_id long, model string, score double, delayed int")).collect()}
+    # Positives differ by 0 and 1, so their variance is 0.5; negatives both by 0.5.
+    assert got["a", "b"] == pytest.approx((2, 2, 1.0, 0.5, 0.5, 0.5))
+    assert got["a", "c"] == got["b", "c"] == (1, 0, None, None, None, None)
