@@ -438,6 +438,12 @@ def boosted_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit.score(test).select("flight_id", "score")
 
 
+def saved_linear_scores(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """``flight_id`` and ``score`` of the test months by a linear pipeline saved earlier, with its own preprocessing."""
+    test = M.with_label(schedule_base(spark, tables_dir)).filter(F.col("MONTH").isin(11, 12))
+    return _scored(PipelineModel.load(model_path), test, keep=("flight_id",))
+
+
 def linear_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the class-balanced linear pipeline, save it with its preprocessing,
     reload it and score the test months with both copies."""
@@ -448,10 +454,9 @@ def linear_model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     model = M.linear_pipeline(LINEAR_NUMERIC, LINEAR_CATEGORICAL, medians,
                               M.balanced_logistic(float(train.count()), max_iter=200, tol=1e-6)).fit(train)
     model.write().save(f"{path}/model")
-    reloaded = PipelineModel.load(f"{path}/model")
     test = df.filter(F.col("MONTH").isin(11, 12))
     saved = _scored(model, test, keep=("flight_id",)).withColumnRenamed("score", "score_saved")
-    loaded = _scored(reloaded, test, keep=("flight_id",)).withColumnRenamed("score", "score_loaded")
+    loaded = saved_linear_scores(spark, tables_dir, f"{path}/model").withColumnRenamed("score", "score_loaded")
     return saved.join(loaded, "flight_id", "inner")
 
 

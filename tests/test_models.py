@@ -11,7 +11,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -146,11 +149,27 @@ def test_ordered_rates_equal_running_counts(spark):
     assert (other.loc[one] == got.loc[one]).all() and not other.equals(got)
 
 
-def test_linear_model_roundtrip_is_exact(spark, small_dir):
-    df = D.linear_model_roundtrip(spark, small_dir).toPandas()
+OTHER_APPLICATION = """
+import sys
+from skylag.plans.delay_jobs import saved_linear_scores
+from skylag.session import build_session
+spark = build_session(master="local[2]", shuffle_partitions=4)
+saved_linear_scores(spark, *sys.argv[1:3]).write.parquet(sys.argv[3])
+spark.stop()
+"""
+
+
+def test_linear_model_roundtrip_is_exact(spark, small_dir, scratch):
+    """The saved model gives the same scores in this application and in one started for it alone."""
+    df = D.linear_model_roundtrip(spark, small_dir, out_dir=f"{scratch}/linear").toPandas()
     assert len(df) > 0
     assert df["flight_id"].is_unique
     assert (df["score_saved"] == df["score_loaded"]).all()
+    subprocess.run([sys.executable, "-c", OTHER_APPLICATION, small_dir, f"{scratch}/linear/model", f"{scratch}/linear/elsewhere"],
+                   check=True, timeout=300, cwd=Path(__file__).parents[1])
+    elsewhere = spark.read.parquet(f"{scratch}/linear/elsewhere").toPandas().set_index("flight_id")["score"]
+    assert len(elsewhere) == len(df)
+    assert np.allclose(df["score_saved"], elsewhere[df["flight_id"]], rtol=1e-12, atol=0)
 
 
 def test_boosted_job_ranks_held_out_flights(spark, medium_dir):
