@@ -8,7 +8,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from skylag.operators import airport_codes
+from skylag.operators import airport_codes, cleaning
 from skylag.operators import history as H
 from skylag.plans import history_reports as hr
 from tests.oracle import assert_same
@@ -82,6 +82,14 @@ def test_null_flag_counts_as_zero(spark):
     assert got[3:] == pytest.approx([2 / 3, 1 / 3])
 
 
+def test_rows_of_a_grouping_move_once(spark, small_dir):
+    """Cutting large groups into chunks costs no further shuffle of the rows."""
+    flights = cleaning.calendar_date(cleaning.labelled_flights(spark.read.parquet(f"{small_dir}/flights.parquet")))
+    out = H.trailing_means(flights, ["AIRLINE"], [H.Trailing("t", "delayed", 7, 7)], chunk_rows=50)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "__chunk" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_windows_below_three_need_a_minimum():
     with pytest.raises(ValueError):
         H.default_min_count(2)
