@@ -90,6 +90,12 @@ def test_rows_of_a_grouping_move_once(spark, small_dir):
     assert "__chunk" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_features_of_all_flights_are_not_broadcast(spark, small_dir):
+    """They grow with the flights, so they must not pass through one machine, small as their files may be."""
+    plan = H.add_history(hr.history_rows(spark, small_dir), H.baseline_groups())._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_windows_below_three_need_a_minimum():
     with pytest.raises(ValueError):
         H.default_min_count(2)
