@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,8 @@ def test_class_balance_edge_case(spark):
     assert S.class_balance(df, multiplier=0.85).first().pos_weight == pytest.approx(3.4)
     df0 = spark.createDataFrame([(0,)] * 80, "delayed int")
     assert S.class_balance(df0, multiplier=0.85).first().pos_weight == pytest.approx(68.0)
+
+
+def test_sampled_classes_do_not_meet_in_one_task(spark, small_dir):
+    plan = S.stratified_sample(tr.labelled(spark, small_dir), 100)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"SortMergeJoin \[__grp#\d+\]", plan) and "BroadcastHashJoin" in plan
