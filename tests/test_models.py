@@ -216,3 +216,10 @@ def test_threshold_curves_hold_each_choice(spark, small_dir):
         else:
             best = curve.sort_values(["f1", "threshold"], ascending=[False, True])
         assert best.iloc[0]["chosen"] == 1
+
+
+def test_rows_of_a_linear_fit_are_shared_out(spark):
+    rows = spark.range(1000).coalesce(1).withColumnRenamed("id", "flight_id")
+    spread = M.spread_rows(rows, 1000, rows_per_task=100)
+    assert spread.rdd.getNumPartitions() == 10 and spread.distinct().count() == 1000
+    assert M.spread_rows(rows, 1000).rdd.getNumPartitions() == 1
