@@ -1,9 +1,9 @@
 """Exact near-duplicate join of documents by the Jaccard similarity of word shingles.
 
 The join works on a token-group matrix: similar documents are first put into
-groups, the matrix holds which shingles occur in which groups, and a document
-is compared with a group's members only if enough of its shingles occur in
-that group.  The bound never rules out a link, so the result is exact:
+groups, the matrix holds which shingles occur in which groups, and documents
+of different groups are compared only if the matrix leaves them enough common
+shingles.  The bound never rules out a link, so the result is exact:
 
 * A document linked to another shares at least ``threshold`` of its own
   shingles with it.  A first pass over a fixed share of all shingles drops
@@ -12,9 +12,12 @@ that group.  The bound never rules out a link, so the result is exact:
   shingle (under several orders) the one with the most frequent shingles.
   Documents that verified links to hubs connect form a group, so a large
   family of copies costs a few comparisons a member, not one a pair.
-* Between groups, rows of the matrix whose shingle lies in one group only are
-  dropped.  What is left gives the candidate groups and their members, and
-  each such pair is verified on its full shingle sets.
+* Rows of the matrix whose shingle lies in one group only are dropped.  Each
+  document's rarest shingles among the rest are its probes, and it is compared
+  with a few documents that have the most common shingles at these, which
+  draws in the outer members of a family.
+* Two documents that are still in different groups are verified on their full
+  sets if the rarest shingle that they share leaves both enough others.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ _COUNTED = 77
 _ORDERS = 8
 #: Orders under which a document and a hub must have the same smallest shingle to be compared in full.
 _AGREEING_ORDERS = 3
+#: Sets of other groups that each set is compared with before the groups are.
+_CENTRAL_SETS = 8
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -104,6 +109,32 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(common * 100 >= (F.size("ta") + F.size("tb") - common) * percent).select("a", "b"))
 
 
+def _enough(percent: int) -> Column:
+    """Whether two sets of ``n`` and ``m`` shingles have enough of them ``left`` and ``rest`` to be similar.
+
+    Similar sets share percent / (100 + percent) of the sum of their sizes.
+    """
+    return F.least("left", "rest") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+
+
+def _central_pairs(probes: DataFrame, percent: int) -> DataFrame:
+    """For each set the sets of other groups that most of its probes name as having the most common shingles."""
+    central = probes.groupBy("token").agg(F.max(F.struct("left", "set_key", "n", "group")).alias("hub"))
+    votes = (probes.join(central, "token").select("set_key", "n", "group", "left", F.col("hub.set_key").alias("b"), F.col("hub.n").alias("m"),
+                                                  F.col("hub.group").alias("g"), F.col("hub.left").alias("rest"))
+             .where((F.col("group") != F.col("g")) & _enough(percent)).groupBy("set_key", "b").agg(F.count("*").alias("votes")))
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("votes"), "b"))
+    return votes.withColumn("place", place).where(F.col("place") <= _CENTRAL_SETS).select(F.col("set_key").alias("a"), "b")
+
+
+def _probe_pairs(larger: DataFrame, smaller: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups with a probe in common that leaves both enough further shingles for a link."""
+    other = smaller.select(F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("group").alias("g"), "token", F.col("left").alias("rest"))
+    # The smaller set needs a partner of its own size at least, so few of its shingles will do.
+    return (larger.withColumnRenamed("set_key", "a").join(other.where(F.col("rest") * (100 + percent) >= F.col("m") * 2 * percent), "token")
+            .where((F.struct("m", "b") < F.struct("n", "a")) & (F.col("group") != F.col("g")) & _enough(percent)).select("a", "b"))
+
+
 def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Links (``a``, ``b``) between set keys that connect all similar documents.
 
@@ -144,24 +175,22 @@ def similar_sets(docs: DataFrame, words: int = WORDS, percent: int = THRESHOLD_P
               .withColumn("low", F.min("group").over(everywhere)).withColumn("high", F.max("group").over(everywhere))
               .withColumn("df", F.count("*").over(everywhere)).where("low <> high").drop("low", "high"))
     crossing = store(matrix, "matrix")
-    able = (crossing.groupBy("set_key", "n").agg(F.count("*").alias("outside"))
-            .where(F.col("outside") >= F.col("n") - _missing(F.col("n"), percent)).select("set_key", "outside"))
-    rank = F.row_number().over(Window.partitionBy("set_key").orderBy("df", "token"))
-    # A linked document shares one of the rarest shingles; those in one group only are already known to be missing.
-    probes = store(crossing.join(able, "set_key").withColumn("rank", rank)
-                   .where(F.col("rank") <= _missing(F.col("n"), percent) - (F.col("n") - F.col("outside")) + 1)
-                   .select("set_key", "n", "group", "token"), "probes")
-    other = probes.select(F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("group").alias("g"), "token")
-    across = store(probes.withColumnRenamed("set_key", "a").join(other, "token")
-                   .where((F.col("group") < F.col("g")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
-                   .select("a", "n", "g", "b").distinct(), "across")
-    unions = crossing.join(across.select(F.col("g").alias("group")).distinct(), "group", "left_semi") \
-        .select(F.col("group").alias("g"), "token").distinct()
-    opened = (across.select("a", "n", "g").distinct()
-              .join(crossing.select(F.col("set_key").alias("a"), "token"), "a").join(unions, ["g", "token"])
-              .groupBy("a", "n", "g").agg(F.count("*").alias("bound"))
-              .where(F.col("bound") >= F.col("n") - _missing(F.col("n"), percent)))
-    return stars.union(_verified(across.join(opened, ["a", "g"]).select("a", "b"), sets, percent))
+    outside = Window.partitionBy("set_key")
+    # Shingles from the rarest on; ``left`` counts those from here to the commonest, the most that two documents can
+    # share if this is the rarest that they share.  Partners have at least ``percent`` of the document's size.
+    ranked = (crossing.withColumn("left", F.count("*").over(outside) - F.row_number().over(outside.orderBy("df", "token")) + 1)
+              .where(F.col("left") * 100 >= F.col("n") * percent))
+    probes = store(ranked.select("set_key", "n", "group", "token", "left"), "probes")
+    # Before groups are compared member by member, each set meets those with the most common shingles at its probes.
+    more = store(_verified(_central_pairs(probes, percent), sets, percent), "more_links")
+    joined = connected_components(stars.union(more)).select(F.col("node").alias("set_key"), F.col("component").alias("wider"))
+    wide = probes.join(joined, "set_key", "left").withColumn("group", F.coalesce("wider", "set_key")).drop("wider")
+    apart = store(wide.withColumn("low", F.min("group").over(everywhere)).withColumn("high", F.max("group").over(everywhere))
+                  .withColumn("main", F.col("group") == F.mode("group", True).over(everywhere)).where("low <> high").drop("low", "high"), "probes_apart")
+    # The largest group at a shingle is never compared with itself.
+    across = store(_probe_pairs(apart.where("not main"), apart, percent)
+                   .union(_probe_pairs(apart.where("main"), apart.where("not main"), percent)).distinct(), "across")
+    return stars.union(more).union(_verified(across, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:

@@ -73,6 +73,34 @@ def test_one_document_of_each_group_stays(docs):
     assert len(classes) == len(set(classes))
 
 
+def test_a_family_just_below_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up texts: a common one with up to five words replaced, so that most pairs are similar but not linked.
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(300):
+        changed = list(words)
+        for at in rng.sample(range(150), rng.randrange(6)):
+            changed[at] = f"x{rng.randrange(40)}"
+        rows.append((i, " ".join(changed)))
+    stored, store = {}, shingle_join.store
+
+    def counted(df, name):
+        stored[name] = store(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(shingle_join, "store", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(docs).collect()}
+    sets, group = [_shingles(t) for _, t in rows], list(range(len(rows)))
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert got == dict(enumerate(group))
+    assert stored["across"].count() <= len(rows)
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, j) for j in range(101, 130)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
