@@ -22,6 +22,7 @@ import pandas as pd
 from skylag.operators import boosting as B
 from skylag.operators import models as M
 from skylag.operators import ordered_rates as O
+from skylag.operators import tree_growth as T
 from skylag.plans import delay_jobs as D
 from skylag.plans.base import labelled_flights
 
@@ -125,6 +126,37 @@ def test_boosting_stops_without_gain(spark):
     assert trees.rounds_fitted < 100 and trees.rounds_fitted - trees.best_round >= 5
 
 
+def _best_gain(rows: pd.DataFrame, least: int) -> float:
+    """The most that one split lowers the loss, by trying every threshold and every set of categories."""
+    def score(part):
+        return (part["weight"] * (part["delayed"] - 0.5)).sum() ** 2 / (part["weight"] * 0.25).sum()
+
+    codes = rows["c"].fillna("MISSING")
+    sides = [rows[x].fillna(-1.0) <= v for x in NUMERIC for v in rows[x].fillna(-1.0).unique()]
+    sides += [codes.isin([c for i, c in enumerate(codes.unique()) if chosen >> i & 1]) for chosen in range(1 << codes.nunique())]
+    return max(score(rows[s]) + score(rows[~s]) - score(rows) for s in sides if min(s.sum(), (~s).sum()) >= least)
+
+
+def test_tree_takes_the_best_splits(spark):
+    """Every split equals the best of all possible ones, and the MLlib model gives each row the step of its leaf."""
+    sdf, pdf = _weighted(spark, _rows(300))
+    ready = M.tree_inputs(NUMERIC, CATEGORICAL, -1.0).fit(sdf).transform(sdf).selectExpr("*", "0D AS margin")
+    binning = T.fit_binning(ready, 301, 512, "flight_id")
+    assert [isinstance(e, int) for e in binning.edges] == [False, False, True]
+    blocks = T.binned_blocks(ready, binning, 3, "flight_id").cache()
+    tree = T.grow_tree(blocks, binning, float(pdf["weight"].mean()), 2, 20, 1.0, 1.0, [1])
+    steps = tree.as_model(binning).setPredictionCol("step").transform(ready).toPandas()
+    features = np.array([f.toArray() for f in steps["features"]])
+    reached = tree.reached(binning.bins(features))
+    assert np.allclose(steps["step"], tree.value[reached])
+    parents = {0: reached >= 0, 1: np.isin(reached, [1, 3, 4]), 2: np.isin(reached, [2, 5, 6])}
+    for node, rows in parents.items():
+        assert tree.feature[node] >= 0 and np.isclose(tree.gain[node], _best_gain(steps[rows], 20), rtol=1e-5)
+        assert tree.sums[node, 0] == rows.sum()
+    margins = np.concatenate([b[3] for b in T.with_step(blocks, tree, 0.5).collect()])
+    assert np.allclose(np.sort(margins), np.sort(0.5 * steps["step"]))
+
+
 def test_ordered_rates_equal_running_counts(spark):
     """Rates equal a loop over the rows in their order, and no row's own label enters its rates."""
     rng = np.random.default_rng(5)
