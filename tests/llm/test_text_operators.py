@@ -176,6 +176,17 @@ def test_changed_lines_of_all_lengths_equal_all_pairs(spark):
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(rows).collect()} == want
 
 
+def test_lines_meet_at_rare_word_pairs_only(spark):
+    # Made-up lines: 40 different ones with the same two rare words apart, and two with a changed word.
+    rng = random.Random(13)
+    lines = [f"{_prose(rng, 6)} zebra {_prose(rng, 6)} quartz x{i} y{i}" for i in range(40)]
+    alike = [" ".join(f"w{k}" for k in range(12)), " ".join("other" if k == 5 else f"w{k}" for k in range(12))]
+    rows = spark.createDataFrame(list(enumerate(lines + alike)), "doc_id long, text string")
+    met = line_dedup.shared_grams(rows).groupBy("gram").agg(F.count("*").alias("c")).collect()
+    assert met and max(r.c for r in met) < 10
+    assert line_dedup.line_groups(rows).count() == 2
+
+
 def test_nothing_is_left_of_a_copy_with_short_lines(spark):
     text = "Chapter 1\n" + _prose(random.Random(8), 30) + "\n\nYes.\n---"
     rows = [(1, text), (2, text), (3, "Chapter 2\n yes. \nNo."), (4, None)]
